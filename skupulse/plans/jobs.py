@@ -19,7 +19,8 @@ from skupulse.operators import cleaning as cleaning_ops
 from skupulse.operators import lifecycle as lifecycle_ops
 from skupulse.operators import risk as risk_ops
 from skupulse.operators import sales as sales_ops
-from skupulse.sources import Tables, load_invoice_lines, load_tables
+from skupulse import sources
+from skupulse.sources import Tables, load_tables
 
 
 def _transactions(t: Tables) -> DataFrame:
@@ -46,7 +47,7 @@ def _at_risk(t: Tables) -> DataFrame:
 
 def load_invoice_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """The raw export exactly as stored, read with its declared schema."""
-    return load_invoice_lines(spark, f"{folder.rstrip('/')}/invoice_lines.parquet")
+    return sources.load_invoice_lines(spark, f"{folder.rstrip('/')}/invoice_lines.parquet")
 
 
 # Raw audit
