@@ -1,0 +1,8 @@
+-- Rows and columns of each dashboard extract.
+-- uses: monthly_retention, churn_by_price_tier, status_distribution, risk_summary, risk_watchlist, risk_by_price_tier
+SELECT 'monthly_retention' AS extract_name, CAST(count(*) AS BIGINT) AS row_count, 7 AS column_count FROM monthly_retention
+UNION ALL SELECT 'churn_by_price_tier', CAST(count(*) AS BIGINT), 6 FROM churn_by_price_tier
+UNION ALL SELECT 'status_distribution', CAST(count(*) AS BIGINT), 3 FROM status_distribution
+UNION ALL SELECT 'risk_summary', CAST(count(*) AS BIGINT), 3 FROM risk_summary
+UNION ALL SELECT 'risk_watchlist', CAST(count(*) AS BIGINT), 8 FROM risk_watchlist
+UNION ALL SELECT 'risk_by_price_tier', CAST(count(*) AS BIGINT), 4 FROM risk_by_price_tier
