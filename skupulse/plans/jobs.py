@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skupulse.operators import activity as activity_ops
+from skupulse.operators import approx as approx_ops
 from skupulse.operators import audit as audit_ops
 from skupulse.operators import catalog as catalog_ops
 from skupulse.operators import churn as churn_ops
@@ -263,3 +264,22 @@ def risk_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
 def at_risk_revenue_exposure(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return risk_ops.at_risk_revenue_exposure(_activity(t), _catalog(t))
+
+
+# Approximate checks
+
+def approx_distinct_entities(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_ops.approx_distinct_entities(_transactions(load_tables(spark, folder)))
+
+
+def approx_monthly_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_ops.approx_monthly_distinct(_transactions(load_tables(spark, folder)))
+
+
+def approx_top_skus(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_ops.approx_top_skus(_transactions(load_tables(spark, folder)))
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return approx_ops.approx_price_quantiles(_transactions(t), _catalog(t))
