@@ -10,6 +10,7 @@ the DataFrame without running it. Jobs that store tables live in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skupulse.operators import activity as activity_ops
 from skupulse.operators import approx as approx_ops
@@ -18,6 +19,7 @@ from skupulse.operators import catalog as catalog_ops
 from skupulse.operators import churn as churn_ops
 from skupulse.operators import cleaning as cleaning_ops
 from skupulse.operators import lifecycle as lifecycle_ops
+from skupulse.operators import models as model_ops
 from skupulse.operators import risk as risk_ops
 from skupulse.operators import sales as sales_ops
 from skupulse import sources
@@ -283,3 +285,34 @@ def approx_top_skus(spark: SparkSession, folder: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return approx_ops.approx_price_quantiles(_transactions(t), _catalog(t))
+
+
+# Learned models
+
+ANALYSIS_YEAR_OCTOBER_END = "2010-10-31"
+
+
+def next_month_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn probabilities for November of October's active products,
+    learned only from lines dated up to the end of October."""
+    tx = _transactions(load_tables(spark, folder))
+    known = tx.where(F.col("order_date") <= F.lit(ANALYSIS_YEAR_OCTOBER_END).cast("date"))
+    scored, _ = model_ops.next_month_churn(activity_ops.sku_activity(known), "2010-10")
+    return scored
+
+
+def risk_flag_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned chance of no sales in October to December beside the fixed
+    rule's flag, for each product that sold before October."""
+    t = load_tables(spark, folder)
+    activity = _activity(t)
+    scored, _ = model_ops.quarter_silence(activity)
+    flags = risk_ops.at_risk_skus(activity).select("sku", "risk_flag")
+    return scored.join(flags, "sku", "left").select("sku", "silent_probability", "risk_flag")
+
+
+def december_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Full-month December line forecast per product from its first nine
+    days and its earlier months."""
+    forecast, _ = model_ops.december_demand(_transactions(load_tables(spark, folder)))
+    return forecast
