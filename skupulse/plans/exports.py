@@ -21,6 +21,7 @@ from skupulse.operators import risk as risk_ops
 from skupulse.plans.stages import Analysis, refresh
 from skupulse.plans.store import TableStore
 from skupulse.schemas import TRANSACTIONS_DDL
+from skupulse.sources.files import CSV_NULL_MARKER
 
 CSV_OPTIONS = {
     "header": "true",
@@ -39,7 +40,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read an extract back: an empty field is NULL, ``""`` is empty text."""
     return (spark.read.schema(schema).options(**CSV_OPTIONS)
+            .option("nullValue", CSV_NULL_MARKER).option("emptyValue", "")
             .option("enforceSchema", "false").csv(path))
 
 

@@ -44,6 +44,13 @@ def _read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return _cast_to(df, schema)
 
 
+# An unquoted empty field is NULL and a quoted one (``""``) is empty
+# text. Spark's reader gives both the same value unless the marker it
+# uses for an unquoted empty field differs from the empty value, so a
+# control character that never occurs in the export stands in for it.
+CSV_NULL_MARKER = "\u0001"
+
+
 def _csv_reader(spark: SparkSession, schema: T.StructType, multiline: bool):
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True)
                                 for f in schema.fields])
@@ -51,6 +58,8 @@ def _csv_reader(spark: SparkSession, schema: T.StructType, multiline: bool):
             .option("header", True)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
+            .option("nullValue", CSV_NULL_MARKER)
+            .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("multiLine", multiline))
@@ -92,9 +101,11 @@ def load_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def read_invoice_lines_stream(spark: SparkSession, folder: str,
                               fmt: str = "parquet",
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """The export folder as a stream: each new file is a new arrival batch."""
-    reader = spark.readStream.schema(INVOICE_LINES)
+                              max_files_per_trigger: int | None = None,
+                              recursive: bool = False) -> DataFrame:
+    """The export folder as a stream: each new file is a new arrival batch,
+    taken oldest first. ``recursive`` also reads files in subfolders."""
+    reader = spark.readStream.schema(INVOICE_LINES).option("recursiveFileLookup", recursive)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "parquet":
@@ -103,6 +114,8 @@ def read_invoice_lines_stream(spark: SparkSession, folder: str,
         text_schema = T.StructType([T.StructField(f.name, T.StringType(), True)
                                     for f in INVOICE_LINES.fields])
         text = (spark.readStream.schema(text_schema).option("header", True)
+                .option("recursiveFileLookup", recursive)
+                .option("nullValue", CSV_NULL_MARKER).option("emptyValue", "")
                 .option("ignoreLeadingWhiteSpace", False)
                 .option("ignoreTrailingWhiteSpace", False))
         if max_files_per_trigger:
