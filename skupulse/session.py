@@ -16,11 +16,17 @@ from pyspark.sql import SparkSession
 WORK_DIR_KEY = "skupulse.work.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "skupulse",
+def build_session(master: str | None = "local[*]", app_name: str = "skupulse",
                   shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session tuned for the analysis: AQE on, UTC session time, no UI."""
+    """A session tuned for the analysis: AQE on, UTC session time, no UI.
+
+    ``master=None`` leaves the master to ``spark-submit``.
+    """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
