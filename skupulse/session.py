@@ -17,17 +17,19 @@ WORK_DIR_KEY = "skupulse.work.dir"
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "skupulse",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A session tuned for the analysis: AQE on, UTC session time, no UI.
 
-    ``master=None`` leaves the master to ``spark-submit``.
+    ``master=None`` leaves the master to ``spark-submit``. Shuffle
+    partitions are set only when given; otherwise the cluster's setting
+    stands and adaptive execution coalesces small partitions, so the same
+    code sizes its shuffles for a laptop or for thousands of executors.
     """
     builder = SparkSession.builder
     if master:
         builder = builder.master(master)
     builder = (
         builder.appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -36,6 +38,8 @@ def build_session(master: str | None = "local[*]", app_name: str = "skupulse",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     spark = builder.getOrCreate()
