@@ -49,9 +49,10 @@ def monthly_sku_sales(transactions: DataFrame, n: int = 30,
 
 
 def monthly_profile(transactions: DataFrame,
-                    config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per product sold in the year: ``o1..o12`` line counts and
-    ``r1..r12`` revenues (NULL for a month without lines)."""
+                    config: AnalysisConfig = DEFAULT_CONFIG, key: str = "sku") -> DataFrame:
+    """One row per product (or other ``key``) sold in the year: ``o1..o12``
+    line counts and ``r1..r12`` revenues (NULL for a month without lines).
+    Lines with a NULL key are left out."""
     year = in_analysis_year(transactions, config)
     month = F.month("order_date")
     aggs = []
@@ -59,11 +60,11 @@ def monthly_profile(transactions: DataFrame,
         aggs.append(F.count_if(month == m).alias(f"o{m}"))
     for m in range(1, 13):
         aggs.append(F.sum(F.when(month == m, F.col("line_revenue"))).alias(f"r{m}"))
-    return year.groupBy("sku").agg(*aggs)
+    return year.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
 def grid_from_profile(profile: DataFrame,
-                      config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+                      config: AnalysisConfig = DEFAULT_CONFIG, key: str = "sku") -> DataFrame:
     """Expand monthly profiles into twelve zero-filled grid rows each."""
     zero = F.lit(Decimal("0.00")).cast(MONEY_TYPE)
     cells = F.array(*[
@@ -74,7 +75,7 @@ def grid_from_profile(profile: DataFrame,
         )
         for m in range(1, 13)
     ])
-    return (profile.select("sku", F.inline(cells))
+    return (profile.select(key, F.inline(cells))
             .withColumn("is_active", (F.col("orders") > 0).cast("int")))
 
 

@@ -23,7 +23,7 @@ from skupulse.config import (
     AnalysisConfig,
 )
 from skupulse.functions.expressions import exact_round_ratio, pct, share_of_total
-from skupulse.operators.activity import ACTIVITY_COLUMNS
+from skupulse.operators.activity import ACTIVITY_COLUMNS, grid_from_profile, monthly_profile
 
 CHURN_COLUMNS = ACTIVITY_COLUMNS + ["was_active_last_month", "was_active_2mo_ago",
                                     "sku_status"]
@@ -49,13 +49,15 @@ def lifecycle_status(active: Column, lags: list[Column]) -> Column:
             .otherwise(F.lit(STATUS_OTHER)))
 
 
-def sku_churn(activity: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+def sku_churn(activity: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG,
+              key: str = "sku") -> DataFrame:
     """The grid with last month's and two months' earlier flags and the
-    lifecycle status. Months before the grid count as inactive."""
-    w = Window.partitionBy("sku").orderBy("month")
+    lifecycle status. Months before the grid count as inactive. ``key``
+    names the grid's entity column (products by default)."""
+    w = Window.partitionBy(key).orderBy("month")
     lags = [F.lag("is_active", k, 0).over(w) for k in range(1, config.lookback_months + 1)]
     return activity.select(
-        *ACTIVITY_COLUMNS,
+        key, *ACTIVITY_COLUMNS[1:],
         lags[0].cast("int").alias("was_active_last_month"),
         lags[1].cast("int").alias("was_active_2mo_ago"),
         lifecycle_status(F.col("is_active"), lags).alias("sku_status"),
@@ -88,6 +90,17 @@ def monthly_retention(churn: DataFrame) -> DataFrame:
             .orderBy("month"))
 
 
+def monthly_customer_retention(transactions: DataFrame,
+                               config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Buyers per lifecycle status and month of the analysis year, and the
+    share of last month's buyers who bought again: the product rules
+    applied to customer accounts (anonymous lines are left out)."""
+    grid = grid_from_profile(monthly_profile(transactions, config, key="customer_id"),
+                             config, key="customer_id")
+    report = monthly_retention(sku_churn(grid, config, key="customer_id"))
+    return report.withColumnRenamed("new_skus", "new_customers")
+
+
 def churn_events_per_sku(churn: DataFrame) -> DataFrame:
     """Churned and retained months and grid rows per product."""
     return churn.groupBy("sku").agg(

@@ -316,3 +316,8 @@ def december_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     days and its earlier months."""
     forecast, _ = model_ops.december_demand(_transactions(load_tables(spark, folder)))
     return forecast
+
+
+def monthly_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyer retention per month: the lifecycle rules applied to customers."""
+    return churn_ops.monthly_customer_retention(_transactions(load_tables(spark, folder)))
