@@ -10,9 +10,12 @@ count, so tiers and rounding never depend on floating point.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skupulse.config import DEFAULT_CONFIG, AnalysisConfig
 from skupulse.functions.expressions import pct
 from skupulse.functions.lookups import price_tier_column
 from skupulse.schemas import MONEY_TYPE
@@ -117,3 +120,39 @@ def price_tier_distribution(catalog: DataFrame) -> DataFrame:
             .orderBy("price_tier")
             .select("price_tier", "skus", F.col("total_orders").cast("bigint"),
                     "total_revenue", "pct_of_revenue"))
+
+
+def price_tier_migration(transactions: DataFrame, price_bands: DataFrame,
+                         config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Products sold in both halves of the analysis year with their exact
+    mean price and tier in each half, and whether the tier moved up, down
+    or not at all, to spot repricing that a whole-history tier hides.
+
+    One aggregation per product with the two halves as conditional sums;
+    tier labels sort in tier order, so comparing them gives the direction.
+    """
+    d = F.col("order_date")
+    mid = F.lit(dt.date(config.analysis_year, 7, 1))
+    in_year = transactions.where((d >= F.lit(config.year_start)) & (d < F.lit(config.year_end)))
+    first = d < mid
+    halves = in_year.groupBy("sku").agg(
+        F.count_if(first).alias("h1_lines"),
+        F.sum(F.when(first, F.col("unit_price"))).alias("h1_sum"),
+        F.count_if(~first).alias("h2_lines"),
+        F.sum(F.when(~first, F.col("unit_price"))).alias("h2_sum"),
+    ).where((F.col("h1_lines") > 0) & (F.col("h2_lines") > 0))
+    h1_tier = price_tier_column(price_bands, F.col("h1_sum"), F.col("h1_lines"))
+    h2_tier = price_tier_column(price_bands, F.col("h2_sum"), F.col("h2_lines"))
+    out = halves.select(
+        "sku",
+        F.col("h1_lines").cast("bigint"),
+        exact_mean_cents(F.col("h1_sum"), F.col("h1_lines")).alias("h1_avg_unit_price"),
+        h1_tier.alias("h1_price_tier"),
+        F.col("h2_lines").cast("bigint"),
+        exact_mean_cents(F.col("h2_sum"), F.col("h2_lines")).alias("h2_avg_unit_price"),
+        h2_tier.alias("h2_price_tier"),
+    )
+    move = (F.when(F.col("h2_price_tier") > F.col("h1_price_tier"), F.lit("up"))
+            .when(F.col("h2_price_tier") < F.col("h1_price_tier"), F.lit("down"))
+            .otherwise(F.lit("same")))
+    return out.withColumn("tier_change", move).orderBy("sku")

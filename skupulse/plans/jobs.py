@@ -321,3 +321,9 @@ def december_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Buyer retention per month: the lifecycle rules applied to customers."""
     return churn_ops.monthly_customer_retention(_transactions(load_tables(spark, folder)))
+
+
+def price_tier_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose mean-price tier differs between the halves of the year."""
+    t = load_tables(spark, folder)
+    return catalog_ops.price_tier_migration(_transactions(t), t.price_bands)
