@@ -52,15 +52,23 @@ def monthly_profile(transactions: DataFrame,
                     config: AnalysisConfig = DEFAULT_CONFIG, key: str = "sku") -> DataFrame:
     """One row per product (or other ``key``) sold in the year: ``o1..o12``
     line counts and ``r1..r12`` revenues (NULL for a month without lines).
-    Lines with a NULL key are left out."""
-    year = in_analysis_year(transactions, config)
-    month = F.month("order_date")
+    Lines with a NULL key are left out.
+
+    Lines are first reduced to one row per key and month (two aggregates
+    per line, combined map-side); only those rows, at most twelve per
+    key, are pivoted into the monthly columns.
+    """
+    year = in_analysis_year(transactions, config).where(F.col(key).isNotNull())
+    per_month = year.groupBy(key, F.month("order_date").alias("_m")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("line_revenue").alias("_r"))
+    month = F.col("_m")
     aggs = []
     for m in range(1, 13):
-        aggs.append(F.count_if(month == m).alias(f"o{m}"))
+        aggs.append(F.coalesce(F.max(F.when(month == m, F.col("_n"))), F.lit(0))
+                    .cast("bigint").alias(f"o{m}"))
     for m in range(1, 13):
-        aggs.append(F.sum(F.when(month == m, F.col("line_revenue"))).alias(f"r{m}"))
-    return year.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+        aggs.append(F.max(F.when(month == m, F.col("_r"))).alias(f"r{m}"))
+    return per_month.groupBy(key).agg(*aggs)
 
 
 def grid_from_profile(profile: DataFrame,
