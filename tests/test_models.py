@@ -1,4 +1,4 @@
-"""Learned models judged on held-out months: the churn and silence
+"""Learned models checked on held-out months: the churn and silence
 scores by area under the ROC curve against what actually happened, the
 demand forecast by its error on a month whose outcome is known."""
 
