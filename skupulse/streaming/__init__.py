@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the arriving export.
 
-``export_stream`` reads the export's landing folder as a stream, oldest
-files first; ``start_clean_transactions``, ``start_monthly_sku_sales``,
+``export_stream.export_stream`` reads the export's landing folder as a
+stream, oldest files first; ``start_clean_transactions``, ``start_monthly_sku_sales``,
 ``start_raw_audit_counts`` and ``start_daily_revenue_cutoff`` start the
 jobs, and ``drain`` ends a processing-time query once it is idle.
 """
@@ -9,7 +9,6 @@ jobs, and ``drain`` ends a processing-time query once it is idle.
 from skupulse.streaming.export_stream import (
     daily_revenue_report,
     drain,
-    export_stream,
     start_clean_transactions,
     start_daily_revenue_cutoff,
     start_monthly_sku_sales,
@@ -19,7 +18,6 @@ from skupulse.streaming.export_stream import (
 __all__ = [
     "daily_revenue_report",
     "drain",
-    "export_stream",
     "start_clean_transactions",
     "start_daily_revenue_cutoff",
     "start_monthly_sku_sales",
