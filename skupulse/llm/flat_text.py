@@ -38,6 +38,14 @@ def _codes(fold_case: bool) -> np.ndarray:
 
 
 CODES, FOLDED = _codes(False), _codes(True)
+def equal_runs(values: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each stretch of equal neighbours."""
+    if not len(values):
+        return []
+    cuts = np.r_[0, np.flatnonzero(values[1:] != values[:-1]) + 1, len(values)].tolist()
+    return list(zip(cuts[:-1], cuts[1:], strict=True))
+
+
 _powers: dict[int, np.ndarray] = {}
 
 
