@@ -21,7 +21,8 @@ from skupulse.llm.flat_text import equal_runs
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-QUEUE_BYTES = 256 << 20
+QUEUE_BYTES = 128 << 20
+BATCH = 1 << 20
 
 
 class Queues:
@@ -49,18 +50,25 @@ class Queues:
         for a, b in equal_runs(values):
             self.put(int(values[a]), positions[a:b])
 
+    def _load(self, part) -> np.ndarray:
+        if isinstance(part, tuple):
+            self.file.seek(part[0])
+            return np.frombuffer(self.file.read(4 * part[1]), np.int32)
+        self.held -= part.nbytes
+        return part
+
     def take(self, value: int):
-        """The batches of a queue, also those put while they are taken."""
-        parts, self.parts[value] = self.parts[value], []
-        while parts:
+        """What a queue holds, in batches, also what is put while they are taken."""
+        while parts := self.parts[value]:
+            self.parts[value], batch, size = [], [], 0
             for part in parts:
-                if isinstance(part, tuple):
-                    self.file.seek(part[0])
-                    part = np.frombuffer(self.file.read(4 * part[1]), np.int32)
-                else:
-                    self.held -= part.nbytes
-                yield part
-            parts, self.parts[value] = self.parts[value], []
+                batch.append(self._load(part))
+                size += len(batch[-1])
+                if size >= BATCH:
+                    yield np.concatenate(batch)
+                    batch, size = [], 0
+            if batch:
+                yield np.concatenate(batch)
 
     def close(self) -> None:
         if self.file is not None:
