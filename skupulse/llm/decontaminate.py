@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skupulse.llm.tables import documents, stored
+from skupulse.llm.tables import documents, stored, text_key
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 4
@@ -105,14 +105,15 @@ def _covered(spans: Column) -> Column:
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_words, n_hit (words inside any window
-    found), n_items, items_sha256 and contaminated (5% of the words or more).
+    """One row per document: row (its columns), n_words, n_hit (words inside any
+    window found), n_items, items_sha256 and contaminated (5% of the words or more).
 
     Null texts have no words. Rows that repeat a document each get its
-    result. Extra columns are ignored, and so are items without words.
+    result. Items without words are ignored.
     """
     windows = stored(item_windows(benchmark.select("item_id", "text")), "windows")
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"))
+    texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                        "text", text_key().alias("text_key"))
     near = (candidates(texts, windows).join(windows, "window")
             .groupBy("text_key")
             .agg(F.collect_set(F.struct("start", "words", "item_ids")).alias("candidates")))
@@ -121,17 +122,17 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         w, (c["start"] + 1).cast("int"), F.size(c["words"])) == c["words"])
     checked = (
         texts.join(near, "text_key", "left")
-        .select("doc_id", words(F.col("text")).alias("w"), "candidates")
-        .select("doc_id", F.size("w").cast("long").alias("n_words"),
+        .select("row", words(F.col("text")).alias("w"), "candidates")
+        .select("row", F.size("w").cast("long").alias("n_words"),
                 F.when(F.col("candidates").isNotNull(), exact).alias("found")))
     spans = F.array_sort(F.transform(
         "found", lambda c: F.struct(c["start"].alias("start"), F.size(c["words"]).alias("length"))))
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda c: c["item_ids"]))))
     none = F.array().cast("array<string>")
     return (checked.select(
-                "doc_id", "n_words", F.coalesce(_covered(spans), F.lit(0)).cast("long").alias("n_hit"),
+                "row", "n_words", F.coalesce(_covered(spans), F.lit(0)).cast("long").alias("n_hit"),
                 F.coalesce(items, none).alias("items"))
-            .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+            .select("row", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                     ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
                     .alias("contaminated")))
@@ -139,4 +140,6 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the benchmark passages found in it."""
-    return benchmark_hits(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    docs = documents(spark, folder).select("doc_id", "text")
+    found = benchmark_hits(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select("row.doc_id", *[c for c in found.columns if c != "row"])

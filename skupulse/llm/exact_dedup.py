@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skupulse.llm.tables import documents, stored
+from skupulse.llm.tables import documents, stored, text_key
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -80,8 +80,9 @@ def write_recipes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             recipes.append(names)
             digests.append(hashlib.sha256(data).hexdigest())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(digests, pa.string()), pa.array(recipes, pa.list_(pa.binary()))],
-            ["doc_id", "text_sha256", "recipe"])
+            [batch.column("doc_id"), batch.column("text_key"), pa.array(digests, pa.string()),
+             pa.array(recipes, pa.list_(pa.binary()))],
+            ["doc_id", "text_key", "text_sha256", "recipe"])
 
 
 def verify_names(texts: DataFrame) -> None:
@@ -94,18 +95,19 @@ def verify_names(texts: DataFrame) -> None:
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
+    """One row per document: doc_id, keep_id, group_size, kept, text_sha256
+    and text_key (a hash of doc_id and text, to find the row again).
 
     Texts are equal when they agree after lower-casing A to Z; null counts
     as empty. The largest doc_id of a group stays. Where rows repeat that
     doc_id, one of them stays. In a group without any doc_id, keep_id is
     null and one row stays. Extra columns are ignored.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", text_key().alias("text_key"))
     verify_names(texts)
     id_type = texts.schema["doc_id"].dataType.simpleString()
     recipes = stored(texts.mapInArrow(
-        write_recipes, f"doc_id {id_type}, text_sha256 string, recipe array<binary>"), "recipes")
+        write_recipes, f"doc_id {id_type}, text_key long, text_sha256 string, recipe array<binary>"), "recipes")
     groups = recipes.groupBy("recipe").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"),
         F.first("text_sha256").alias("text_sha256"))
@@ -115,9 +117,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     return (stays.withColumn("kept", F.row_number().over(same_row) == 1)
             .unionByName(joined.where(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
                          .withColumn("kept", F.lit(False)))
-            .select("doc_id", "keep_id", "group_size", "kept", "text_sha256"))
+            .select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "text_key"))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays for it."""
-    return exact_duplicates(documents(spark, folder))
+    return exact_duplicates(documents(spark, folder)).drop("text_key")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from skupulse.llm.components import components
 from skupulse.llm.flat_text import FOLDED, Hasher, find_words, flat_chunks, mixed
-from skupulse.llm.tables import documents, stored
+from skupulse.llm.tables import documents, stored, text_key
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -188,14 +188,15 @@ def _blocks(members: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest doc_id
-    reachable over links of at least ``percent`` Jaccard similarity) and kept.
+    reachable over links of at least ``percent`` Jaccard similarity), kept
+    (it is that document) and text_key (to find the row again).
 
     Documents without words are linked with nothing. A null doc_id counts as
     the smallest. Rows that repeat a document each get its result; extra
     columns are ignored. Links are exact; that two documents which should be
     linked never meet in a band has a chance of about 3 in a million.
     """
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"))
+    texts = docs.select("doc_id", "text", text_key().alias("text_key"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     sketched = stored(texts.mapInArrow(
         sketch, f"doc_id {kind}, text_key long, n_shingles long, set_key binary, sketch binary"), "sketches")
@@ -203,7 +204,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         sketched.where("n_shingles > 0").groupBy("set_key")
         .agg(F.min(F.struct("doc_id", "text_key")).alias("least"), F.first("sketch").alias("sketch"))
         .select("set_key", "sketch", F.col("least.text_key").alias("text_key"),
-                F.struct(F.col("least.doc_id").alias("id"), F.xxhash64("set_key").alias("tie")).alias("node")),
+                _node("least.doc_id", "least.text_key").alias("node")),
         "nodes")
     members = stored(families(nodes), "members")
     sets = stored(
@@ -216,12 +217,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
              .applyInPandas(_grouping(percent), f"id {kind}, tie long, to_id {kind}, to_tie long"))
     roots = components(links.select(_node("id", "tie").alias("a"), _node("to_id", "to_tie").alias("b")))
     grouped = (nodes.join(roots, "node", "left")
-               .select("set_key", F.coalesce("root", "node").getField("id").alias("component_id")))
-    has_words = sketched.where("n_shingles > 0").select("doc_id", "n_shingles", "set_key")
+               .select("set_key", F.coalesce("root", "node").alias("root")))
+    has_words = sketched.where("n_shingles > 0").select("doc_id", "text_key", "n_shingles", "set_key")
     without = sketched.where("n_shingles = 0").select(
-        "doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+        "doc_id", "text_key", "n_shingles", _node("doc_id", "text_key").alias("root"))
     return (has_words.join(stored(grouped, "groups"), "set_key").drop("set_key").unionByName(without)
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+            .select("doc_id", "n_shingles", F.col("root.id").alias("component_id"),
+                    (F.col("doc_id").eqNullSafe(F.col("root.id")) & (F.col("text_key") == F.col("root.tie")))
+                    .alias("kept"), "text_key"))
 
 
 def _node(id_: str, tie: str) -> Column:

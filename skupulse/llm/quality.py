@@ -139,11 +139,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Rule
 
 
 def score_documents(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1; higher: better) added. The columns of
-    ``docs`` are kept, but for one of that name; null texts score as empty."""
-    kept = [c for c in docs.columns if c != "score"]
-    renamed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), "text")
-    return with_features(renamed).select("row.*", model.score().alias("score"))
+    """row (the columns of each document) and score (0 to 1; higher: better).
+    Null texts score as empty ones, and repeated rows score alike."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    return with_features(rows).select("row", model.score().alias("score"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,5 +151,5 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text")
     model = train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return score_documents(docs, model).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        "row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

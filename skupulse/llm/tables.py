@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skupulse.session import shared_dir
 
@@ -20,3 +21,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     target = f"{shared_dir(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def text_key() -> Column:
+    """A hash that, with doc_id, tells one row's text from others."""
+    return F.xxhash64("doc_id", "text")
+
+
+def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id and text_key have a row marked as
+    kept in ``decisions``; one row for each, all columns as they were."""
+    keys = decisions.where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id",
+                       text_key().alias("text_key"))
+    return (rows.join(keys, (F.col("text_key") == F.col("kept_key"))
+                      & F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+            .dropDuplicates(["text_key", "doc_id"]).select("row.*"))
