@@ -17,14 +17,13 @@ from skupulse.llm.bpe import encode_documents
 from skupulse.llm.decontaminate import benchmark_hits
 from skupulse.llm.exact_dedup import exact_duplicates
 from skupulse.llm.near_dedup import near_duplicates
-from skupulse.llm.quality import THRESHOLD, score_documents, train
+from skupulse.llm.quality import accepted, train
 from skupulse.llm.tables import documents, kept_rows, stored
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    model = train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_documents(docs, model).where(f"score >= {THRESHOLD}").select("row.*")
+    return accepted(docs, train(docs, spark.read.parquet(f"{folder}/labels.parquet")))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

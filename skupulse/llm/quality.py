@@ -145,6 +145,14 @@ def score_documents(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     return with_features(rows).select("row", model.score().alias("score"))
 
 
+def accepted(docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score ``threshold`` or more, all columns as they were."""
+    scored = score_documents(docs, model).withColumn("task", F.spark_partition_id())
+    # Naming the task keeps this filter above the statistics: pushed below
+    # them, it would compute a text's statistics anew for every rule.
+    return scored.where((F.col("score") >= threshold) & (F.col("task") >= 0)).select("row.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its quality score; held_out marks those whose
     labels the classifier has never seen."""
