@@ -2,9 +2,9 @@
 
 Every job takes a SparkSession and the folder holding
 ``invoice_lines.parquet``, ``admin_codes.parquet`` and
-``price_bands.parquet``, builds its plan from the raw tables and returns
-the DataFrame without running it. Jobs that store tables live in
-``skupulse.plans.stages``.
+``price_bands.parquet``. Audits read the raw tables. All other reports read
+the stored tables (``skupulse.plans.stages``), which the first of them
+builds and later ones share for as long as the export stays the same.
 """
 
 from __future__ import annotations
@@ -23,27 +23,13 @@ from skupulse.operators import models as model_ops
 from skupulse.operators import risk as risk_ops
 from skupulse.operators import sales as sales_ops
 from skupulse import sources
-from skupulse.sources import Tables, load_tables
+from skupulse.plans.stages import Analysis
+from skupulse.sources import load_tables
 
 
-def _transactions(t: Tables) -> DataFrame:
-    return cleaning_ops.clean_transactions(t.invoice_lines, t.admin_codes)
-
-
-def _catalog(t: Tables) -> DataFrame:
-    return catalog_ops.sku_catalog(_transactions(t), t.price_bands)
-
-
-def _activity(t: Tables) -> DataFrame:
-    return activity_ops.sku_activity(_transactions(t))
-
-
-def _churn(t: Tables) -> DataFrame:
-    return churn_ops.sku_churn(_activity(t))
-
-
-def _at_risk(t: Tables) -> DataFrame:
-    return risk_ops.at_risk_skus(_activity(t))
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the five stored tables of this export, built if it is missing."""
+    return Analysis.open(spark, folder).stored(name)
 
 
 # Loading
@@ -109,11 +95,11 @@ def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
 # Cleaning and reconciliation
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return _transactions(load_tables(spark, folder))
+    return _table(spark, folder, "transactions")
 
 
 def clean_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_ops.clean_row_count(_transactions(load_tables(spark, folder)))
+    return sales_ops.clean_row_count(_table(spark, folder, "transactions"))
 
 
 def cleaning_loss(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,35 +108,35 @@ def cleaning_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_entities(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_ops.distinct_entities(_transactions(load_tables(spark, folder)))
+    return sales_ops.distinct_entities(_table(spark, folder, "transactions"))
 
 
 def revenue_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_ops.revenue_by_year(_transactions(load_tables(spark, folder)))
+    return sales_ops.revenue_by_year(_table(spark, folder, "transactions"))
 
 
 def order_date_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_ops.order_date_preview(_transactions(load_tables(spark, folder)))
+    return sales_ops.order_date_preview(_table(spark, folder, "transactions"))
 
 
 def country_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_ops.country_volume(_transactions(load_tables(spark, folder)))
+    return sales_ops.country_volume(_table(spark, folder, "transactions"))
 
 
 def monthly_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_ops.monthly_distinct_counts(_transactions(load_tables(spark, folder)))
+    return sales_ops.monthly_distinct_counts(_table(spark, folder, "transactions"))
 
 
 def monthly_invoice_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_ops.monthly_invoice_counts(_transactions(load_tables(spark, folder)))
+    return sales_ops.monthly_invoice_counts(_table(spark, folder, "transactions"))
 
 
 def customer_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_ops.customer_concentration(_transactions(load_tables(spark, folder)))
+    return sales_ops.customer_concentration(_table(spark, folder, "transactions"))
 
 
 def sku_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_ops.sku_customer_reach(_transactions(load_tables(spark, folder)))
+    return sales_ops.sku_customer_reach(_table(spark, folder, "transactions"))
 
 
 def sku_returns_netting(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,130 +147,124 @@ def sku_returns_netting(spark: SparkSession, folder: str) -> DataFrame:
 # Catalog
 
 def sku_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return _catalog(load_tables(spark, folder))
+    return _table(spark, folder, "sku_catalog")
 
 
 def top_skus_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_ops.top_skus_by_revenue(_catalog(load_tables(spark, folder)))
+    return catalog_ops.top_skus_by_revenue(_table(spark, folder, "sku_catalog"))
 
 
 def sku_name_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_ops.sku_name_variants(_transactions(load_tables(spark, folder)))
+    return catalog_ops.sku_name_variants(_table(spark, folder, "transactions"))
 
 
 def price_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_ops.price_tier_distribution(_catalog(load_tables(spark, folder)))
+    return catalog_ops.price_tier_distribution(_table(spark, folder, "sku_catalog"))
 
 
 # Monthly activity
 
 def monthly_sku_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return activity_ops.monthly_sku_sales(_transactions(load_tables(spark, folder)))
+    return activity_ops.monthly_sku_sales(_table(spark, folder, "transactions"))
 
 
 def monthly_sku_sales_full(spark: SparkSession, folder: str) -> DataFrame:
-    return activity_ops.monthly_sku_sales_full(_transactions(load_tables(spark, folder)))
+    return activity_ops.monthly_sku_sales_full(_table(spark, folder, "transactions"))
 
 
 def sku_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return _activity(load_tables(spark, folder))
+    return _table(spark, folder, "sku_activity")
 
 
 def activity_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    return activity_ops.activity_row_count(_activity(load_tables(spark, folder)))
+    return activity_ops.activity_row_count(_table(spark, folder, "sku_activity"))
 
 
 def activity_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return activity_ops.activity_lookup(_activity(load_tables(spark, folder)))
+    return activity_ops.activity_lookup(_table(spark, folder, "sku_activity"))
 
 
 def activity_split(spark: SparkSession, folder: str) -> DataFrame:
-    return activity_ops.activity_split(_activity(load_tables(spark, folder)))
+    return activity_ops.activity_split(_table(spark, folder, "sku_activity"))
 
 
 # Churn
 
 def sku_churn(spark: SparkSession, folder: str) -> DataFrame:
-    return _churn(load_tables(spark, folder))
+    return _table(spark, folder, "sku_churn")
 
 
 def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return churn_ops.status_distribution(_churn(load_tables(spark, folder)))
+    return churn_ops.status_distribution(_table(spark, folder, "sku_churn"))
 
 
 def monthly_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship report: status counts and retention rate per month."""
-    return churn_ops.monthly_retention(_churn(load_tables(spark, folder)))
+    return churn_ops.monthly_retention(_table(spark, folder, "sku_churn"))
 
 
 def churn_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
-    return churn_ops.churn_by_price_tier(_churn(t), _catalog(t))
+    return churn_ops.churn_by_price_tier(_table(spark, folder, "sku_churn"), _table(spark, folder, "sku_catalog"))
 
 
 def status_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return lifecycle_ops.status_transition_matrix(_churn(load_tables(spark, folder)))
+    return lifecycle_ops.status_transition_matrix(_table(spark, folder, "sku_churn"))
 
 
 def sku_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return lifecycle_ops.sku_cohort_retention(_activity(load_tables(spark, folder)))
+    return lifecycle_ops.sku_cohort_retention(_table(spark, folder, "sku_activity"))
 
 
 def sku_activity_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    return lifecycle_ops.sku_activity_streaks(_activity(load_tables(spark, folder)))
+    return lifecycle_ops.sku_activity_streaks(_table(spark, folder, "sku_activity"))
 
 
 def months_since_last_sale(spark: SparkSession, folder: str) -> DataFrame:
-    return lifecycle_ops.months_since_last_sale(_activity(load_tables(spark, folder)))
+    return lifecycle_ops.months_since_last_sale(_table(spark, folder, "sku_activity"))
 
 
 def monthly_active_skus_by_tier(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
-    return lifecycle_ops.monthly_active_skus_by_tier(_churn(t), _catalog(t))
+    return lifecycle_ops.monthly_active_skus_by_tier(_table(spark, folder, "sku_churn"), _table(spark, folder, "sku_catalog"))
 
 
 # Risk
 
 def at_risk_skus(spark: SparkSession, folder: str) -> DataFrame:
-    return _at_risk(load_tables(spark, folder))
+    return _table(spark, folder, "at_risk_skus")
 
 
 def risk_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return risk_ops.risk_summary(_at_risk(load_tables(spark, folder)))
+    return risk_ops.risk_summary(_table(spark, folder, "at_risk_skus"))
 
 
 def risk_watchlist(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
-    return risk_ops.risk_watchlist(_at_risk(t), _catalog(t))
+    return risk_ops.risk_watchlist(_table(spark, folder, "at_risk_skus"), _table(spark, folder, "sku_catalog"))
 
 
 def risk_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
-    return risk_ops.risk_by_price_tier(_at_risk(t), _catalog(t))
+    return risk_ops.risk_by_price_tier(_table(spark, folder, "at_risk_skus"), _table(spark, folder, "sku_catalog"))
 
 
 def at_risk_revenue_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
-    return risk_ops.at_risk_revenue_exposure(_activity(t), _catalog(t))
+    return risk_ops.at_risk_revenue_exposure(_table(spark, folder, "sku_activity"), _table(spark, folder, "sku_catalog"))
 
 
 # Approximate checks
 
 def approx_distinct_entities(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_ops.approx_distinct_entities(_transactions(load_tables(spark, folder)))
+    return approx_ops.approx_distinct_entities(_table(spark, folder, "transactions"))
 
 
 def approx_monthly_distinct(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_ops.approx_monthly_distinct(_transactions(load_tables(spark, folder)))
+    return approx_ops.approx_monthly_distinct(_table(spark, folder, "transactions"))
 
 
 def approx_top_skus(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_ops.approx_top_skus(_transactions(load_tables(spark, folder)))
+    return approx_ops.approx_top_skus(_table(spark, folder, "transactions"))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
-    return approx_ops.approx_price_quantiles(_transactions(t), _catalog(t))
+    return approx_ops.approx_price_quantiles(_table(spark, folder, "transactions"), _table(spark, folder, "sku_catalog"))
 
 
 # Learned models
@@ -295,7 +275,7 @@ ANALYSIS_YEAR_OCTOBER_END = "2010-10-31"
 def next_month_churn_model(spark: SparkSession, folder: str) -> DataFrame:
     """Churn probabilities for November of October's active products,
     learned only from lines dated up to the end of October."""
-    tx = _transactions(load_tables(spark, folder))
+    tx = _table(spark, folder, "transactions")
     known = tx.where(F.col("order_date") <= F.lit(ANALYSIS_YEAR_OCTOBER_END).cast("date"))
     scored, _ = model_ops.next_month_churn(activity_ops.sku_activity(known), "2010-10")
     return scored
@@ -304,8 +284,7 @@ def next_month_churn_model(spark: SparkSession, folder: str) -> DataFrame:
 def risk_flag_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learned chance of no sales in October to December beside the fixed
     rule's flag, for each product that sold before October."""
-    t = load_tables(spark, folder)
-    activity = _activity(t)
+    activity = _table(spark, folder, "sku_activity")
     scored, _ = model_ops.quarter_silence(activity)
     flags = risk_ops.at_risk_skus(activity).select("sku", "risk_flag")
     return scored.join(flags, "sku", "left").select("sku", "silent_probability", "risk_flag")
@@ -314,16 +293,16 @@ def risk_flag_model(spark: SparkSession, folder: str) -> DataFrame:
 def december_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Full-month December line forecast per product from its first nine
     days and its earlier months."""
-    forecast, _ = model_ops.december_demand(_transactions(load_tables(spark, folder)))
+    forecast, _ = model_ops.december_demand(_table(spark, folder, "transactions"))
     return forecast
 
 
 def monthly_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Buyer retention per month: the lifecycle rules applied to customers."""
-    return churn_ops.monthly_customer_retention(_transactions(load_tables(spark, folder)))
+    return churn_ops.monthly_customer_retention(_table(spark, folder, "transactions"))
 
 
 def price_tier_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose mean-price tier differs between the halves of the year."""
     t = load_tables(spark, folder)
-    return catalog_ops.price_tier_migration(_transactions(t), t.price_bands)
+    return catalog_ops.price_tier_migration(_table(spark, folder, "transactions"), t.price_bands)

@@ -6,7 +6,8 @@
 4. risk: ``at_risk_skus`` from the stored ``sku_activity``.
 
 Each stage reads what the stage before it stored, so the tables cut the
-lineage and a later stage can run alone. Tables are replaced atomically
+lineage and a later stage can run alone. A store belongs to one version of
+the export, so a changed export never meets tables of the one before. Tables are replaced atomically
 (``TableStore``); a refresh records every finished stage, so a run that
 stopped can be resumed without redoing them.
 """
@@ -64,6 +65,9 @@ class Analysis:
         return cls(load_tables(spark, folder), TableStore(spark, root), config)
 
     def stored(self, name: str) -> DataFrame:
+        """A stored table; one of the five tables is built first if missing."""
+        if name in BUILT_BY and not self.store.exists(name):
+            BUILT_BY[name](self)
         return self.store.read(name, TABLE_SCHEMAS.get(name))
 
 
@@ -95,6 +99,8 @@ def run_risk(a: Analysis) -> None:
     a.store.write("at_risk_skus", risk_ops.at_risk_skus(a.stored("sku_activity"), a.config))
 
 
+BUILT_BY = {"transactions": run_cleaning, "sku_catalog": run_cleaning, "sku_activity": run_activity,
+            "sku_churn": run_churn, "at_risk_skus": run_risk}
 STAGES: tuple[tuple[str, Callable[[Analysis], None]], ...] = (
     ("cleaning", run_cleaning),
     ("activity", run_activity),
@@ -174,8 +180,6 @@ def cleaning_run(spark: SparkSession, folder: str) -> DataFrame:
 def activity_run(spark: SparkSession, folder: str) -> DataFrame:
     """Second stage: store the activity grid (cleaning first if needed)."""
     a = Analysis.open(spark, folder)
-    if not a.store.exists("transactions"):
-        run_cleaning(a)
     run_activity(a)
     return activity_report(a)
 
@@ -183,8 +187,6 @@ def activity_run(spark: SparkSession, folder: str) -> DataFrame:
 def churn_run(spark: SparkSession, folder: str) -> DataFrame:
     """Third stage: store lifecycle statuses, report monthly retention."""
     a = Analysis.open(spark, folder)
-    if not a.store.exists("sku_activity"):
-        activity_run(spark, folder)
     run_churn(a)
     return churn_report(a)
 
@@ -192,8 +194,6 @@ def churn_run(spark: SparkSession, folder: str) -> DataFrame:
 def risk_run(spark: SparkSession, folder: str) -> DataFrame:
     """Fourth stage: store the trend flags, report the risk summary."""
     a = Analysis.open(spark, folder)
-    if not a.store.exists("sku_activity"):
-        activity_run(spark, folder)
     run_risk(a)
     return risk_report(a)
 

@@ -14,6 +14,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 WORK_DIR_KEY = "skupulse.work.dir"
+EXPORT_TABLES = ("invoice_lines", "admin_codes", "price_bands")
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "skupulse",
@@ -75,12 +76,27 @@ def shared_dir(spark: SparkSession) -> str:
     return chosen
 
 
+def export_version(spark: SparkSession, source_folder: str) -> str:
+    """Names, sizes and change times of the export's files, one per line."""
+    path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path_class(source_folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for table in fs.listStatus(root) if fs.exists(root) else []:
+        if table.getPath().getName().split(".")[0] in EXPORT_TABLES:
+            found += [f"{table.getPath().getName()}/{f.getPath().getName()} {f.getLen()} "
+                      f"{f.getModificationTime()}" for f in fs.listStatus(table.getPath())]
+    return "\n".join(sorted(found))
+
+
 def store_root(spark: SparkSession, source_folder: str, job: str = "") -> str:
     """Where tables derived from ``source_folder`` are stored.
 
-    The folder name hashes the source path, so two inputs never share
-    tables, and reruns on the same input replace the same tables.
+    The folder name hashes the source path and the version of its files:
+    two inputs never share tables, reruns on the same export use the same
+    tables, and a changed export starts with none.
     """
-    digest = hashlib.sha1(source_folder.rstrip("/").encode()).hexdigest()[:12]
+    source = f"{source_folder.rstrip('/')}\n{export_version(spark, source_folder)}"
+    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     root = f"{shared_dir(spark)}/skupulse/{digest}"
     return f"{root}/{job}" if job else root
