@@ -54,9 +54,6 @@ REJECTION_REASONS: tuple[str, ...] = (
 # Products whose timelines the activity lookup shows by default.
 DEFAULT_LOOKUP_SKUS: tuple[str, ...] = ("10100", "10105K", "20021")
 
-# Lookup tables larger than this are joined instead of inlined as literals.
-MAX_INLINE_LOOKUP_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class AnalysisConfig:

@@ -1,34 +1,12 @@
-"""Applying the small lookup tables: admin codes and price bands.
-
-Both tables are fixed-size reference data. When a table holds at most
-``MAX_INLINE_LOOKUP_ROWS`` rows its values are read once and inlined as
-literals, which keeps the cleaning filter inside the scan stage (no join,
-no shuffle, and the predicate can reach the Parquet reader). A larger
-admin-code table is joined instead.
-"""
+"""Applying the lookup tables: admin codes by a join, price bands by a
+subquery. Both are read when the report runs, whatever their size."""
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skupulse.config import MAX_INLINE_LOOKUP_ROWS
-
-
-def _bounded_rows(df: DataFrame, limit: int = MAX_INLINE_LOOKUP_ROWS):
-    rows = df.limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
-
-
-def inline_admin_codes(admin_codes: DataFrame) -> list[str] | None:
-    """The admin codes as a sorted list, or None if the table is too big
-    to inline."""
-    rows = _bounded_rows(admin_codes.select("code"))
-    if rows is None:
-        return None
-    return sorted({r.code for r in rows if r.code is not None})
+BOUND_TYPE = "decimal(18,6)"
 
 
 def admin_code_flag(df: DataFrame, sku: Column, admin_codes: DataFrame,
@@ -37,9 +15,6 @@ def admin_code_flag(df: DataFrame, sku: Column, admin_codes: DataFrame,
 
     NULL codes get false (they fail the length rule instead).
     """
-    codes = inline_admin_codes(admin_codes)
-    if codes is not None:
-        return df.withColumn(out_col, F.coalesce(sku.isin(codes), F.lit(False)))
     keyed = (admin_codes.select(F.col("code").alias("_admin_code"))
              .where(F.col("_admin_code").isNotNull()).distinct())
     joined = df.join(keyed, sku == F.col("_admin_code"), "left")
@@ -47,33 +22,25 @@ def admin_code_flag(df: DataFrame, sku: Column, admin_codes: DataFrame,
             .drop("_admin_code"))
 
 
-def _as_decimal(value: float) -> Column:
-    return F.lit(Decimal(repr(float(value))))
+def with_price_bands(df: DataFrame, price_bands: DataFrame) -> DataFrame:
+    """Adds ``_bands``, all price bands from the lowest up, for ``price_tier_column``."""
+    lower, upper = (F.col(c).cast(BOUND_TYPE) for c in ("lower_price", "upper_price"))
+    bands = price_bands.where(F.col("price_tier").isNotNull()).agg(F.array_sort(F.collect_list(
+        F.struct(lower.isNotNull().alias("bounded"), lower.alias("lower"), upper.alias("upper"),
+                 "price_tier"))))
+    return df.withColumn("_bands", bands.scalar())
 
 
-def price_tier_column(price_bands: DataFrame, price_sum: Column,
-                      line_count: Column) -> Column:
-    """Tier label of a mean price given as an exact sum and a line count.
+def price_tier_column(price_sum: Column, line_count: Column) -> Column:
+    """Tier label of a mean price given as an exact sum and a line count, in
+    a frame made by ``with_price_bands``.
 
     A band holds means with ``lower <= mean < upper``; a NULL bound is
-    open. Bounds are compared as ``sum >= bound * count``, so the mean is
-    never rounded before it is placed.
+    open, and of two bands that fit, the lower one counts. Bounds are
+    compared as ``sum >= bound * count``, so the mean is never rounded
+    before it is placed.
     """
-    rows = _bounded_rows(price_bands)
-    if rows is None:
-        raise ValueError(
-            f"price_bands has more than {MAX_INLINE_LOOKUP_ROWS} rows; "
-            "a tier table is expected to be a short list of bands")
-    bands = sorted(
-        (r for r in rows if r.price_tier is not None),
-        key=lambda r: (r.lower_price is not None, r.lower_price or 0.0))
-    tier = None
-    for band in bands:
-        cond = F.lit(True)
-        if band.lower_price is not None:
-            cond = cond & (price_sum >= _as_decimal(band.lower_price) * line_count)
-        if band.upper_price is not None:
-            cond = cond & (price_sum < _as_decimal(band.upper_price) * line_count)
-        tier = (F.when(cond, F.lit(band.price_tier)) if tier is None
-                else tier.when(cond, F.lit(band.price_tier)))
-    return tier if tier is not None else F.lit(None).cast("string")
+    fitting = F.filter("_bands", lambda b: (
+        (b["lower"].isNull() | (price_sum >= b["lower"] * line_count))
+        & (b["upper"].isNull() | (price_sum < b["upper"] * line_count))))
+    return F.get(fitting, F.lit(0))["price_tier"]

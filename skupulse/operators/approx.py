@@ -16,16 +16,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skupulse.functions.expressions import month_label
 from skupulse.functions.tasks import misra_gries_summary
+from skupulse.session import shared_dir
 
 # Relative standard deviation of the HyperLogLog++ estimates.
 DISTINCT_RSD = 0.01
-# Rank accuracy of the quantile summaries (rank error = lines / accuracy).
-QUANTILE_ACCURACY = 10_000
 # Counters per Misra-Gries summary: estimates are within N / 2001 lines.
 HEAVY_HITTER_COUNTERS = 2_000
 # Report products whose estimated share is at least this percent; with
@@ -67,7 +66,9 @@ def heavy_hitters(df: DataFrame, column: str, counters: int = HEAVY_HITTER_COUNT
                  .mapInPandas(misra_gries_summary(counters), _SUMMARY_SCHEMA))
     # Per-task totals and summaries merged in one aggregation; the total
     # is the row with is_total set.
-    merged = summaries.groupBy("is_total", "item").agg(F.sum("count").alias("count"))
+    # A checkpoint keeps them, so the lines are read once for all that follows.
+    shared_dir(df.sparkSession)
+    merged = summaries.groupBy("is_total", "item").agg(F.sum("count").alias("count")).checkpoint()
     n = merged.where(F.col("is_total")).select("count").scalar()
     combined = merged.where(~F.col("is_total"))
     # The (counters + 1)-th largest combined counter, 0 when there are fewer.
@@ -86,20 +87,26 @@ def approx_top_skus(transactions: DataFrame, counters: int = HEAVY_HITTER_COUNTE
     return heavy_hitters(transactions, "sku", counters)
 
 
-def approx_price_quantiles(transactions: DataFrame, catalog: DataFrame,
-                           accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Lines and approximate unit-price quartiles per price tier.
+def approx_price_quantiles(transactions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Lines and unit-price quartiles per price tier.
 
-    The tier is a per-product value, so the join key is the product; the
-    join is left to the optimizer (broadcast when the catalog is small at
-    run time, skew-split otherwise).
+    Lines are counted per product and price before anything is joined, so
+    a best seller is a few rows. Per tier, the counts of its distinct prices
+    add up to ranks, and a quartile is the first price to reach its rank.
     """
-    tiers = catalog.select("sku", "price_tier")
-    lines = transactions.select("sku", F.col("unit_price").cast("double").alias("price"))
-    q = F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy)
-    per_tier = lines.join(tiers, "sku").groupBy("price_tier").agg(
-        F.count(F.lit(1)).alias("lines"), q.alias("q"))
-    return (per_tier.select("price_tier", "lines",
-                            F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                            F.col("q")[2].alias("p75"))
+    counted = (transactions.groupBy("sku", F.col("unit_price").cast("double").alias("price"))
+               .agg(F.count(F.lit(1)).alias("lines")))
+    prices = (counted.join(catalog.select("sku", "price_tier"), "sku")
+              .groupBy("price_tier", "price").agg(F.sum("lines").alias("lines")))
+    tier = Window.partitionBy("price_tier")
+    ranked = prices.select(
+        "price_tier", "price", "lines", F.sum("lines").over(tier).alias("total"),
+        F.sum("lines").over(tier.orderBy("price")).alias("rank"))
+
+    def quartile(share: float) -> Column:
+        return F.min(F.when(F.col("rank") >= F.col("total") * share, F.col("price")))
+
+    return (ranked.groupBy("price_tier")
+            .agg(F.sum("lines").alias("lines"), quartile(0.25).alias("p25"),
+                 quartile(0.5).alias("p50"), quartile(0.75).alias("p75"))
             .orderBy("price_tier"))

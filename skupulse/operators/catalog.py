@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skupulse.config import DEFAULT_CONFIG, AnalysisConfig
 from skupulse.functions.expressions import pct
-from skupulse.functions.lookups import price_tier_column
+from skupulse.functions.lookups import price_tier_column, with_price_bands
 from skupulse.schemas import MONEY_TYPE
 
 CATALOG_COLUMNS = [
@@ -65,11 +65,11 @@ def catalog_from_name_counts(names: DataFrame, price_bands: DataFrame) -> DataFr
         F.sum("units").alias("total_units_sold"),
         F.sum("revenue").alias("total_revenue"),
     )
-    return per_sku.select(
+    return with_price_bands(per_sku, price_bands).select(
         "sku",
         "product_name",
         exact_mean_cents(F.col("price_sum"), F.col("total_orders")).alias("avg_unit_price"),
-        price_tier_column(price_bands, F.col("price_sum"), F.col("total_orders"))
+        price_tier_column(F.col("price_sum"), F.col("total_orders"))
         .alias("price_tier"),
         "first_seen_date",
         "last_seen_date",
@@ -141,9 +141,9 @@ def price_tier_migration(transactions: DataFrame, price_bands: DataFrame,
         F.count_if(~first).alias("h2_lines"),
         F.sum(F.when(~first, F.col("unit_price"))).alias("h2_sum"),
     ).where((F.col("h1_lines") > 0) & (F.col("h2_lines") > 0))
-    h1_tier = price_tier_column(price_bands, F.col("h1_sum"), F.col("h1_lines"))
-    h2_tier = price_tier_column(price_bands, F.col("h2_sum"), F.col("h2_lines"))
-    out = halves.select(
+    h1_tier = price_tier_column(F.col("h1_sum"), F.col("h1_lines"))
+    h2_tier = price_tier_column(F.col("h2_sum"), F.col("h2_lines"))
+    out = with_price_bands(halves, price_bands).select(
         "sku",
         F.col("h1_lines").cast("bigint"),
         exact_mean_cents(F.col("h1_sum"), F.col("h1_lines")).alias("h1_avg_unit_price"),

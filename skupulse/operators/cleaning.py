@@ -63,7 +63,7 @@ def rejection_reason(config: AnalysisConfig = DEFAULT_CONFIG) -> Column:
 
 def transaction_columns() -> list[Column]:
     """Projection from a kept raw line to a transactions row."""
-    unit_price = F.col("price").try_cast(PRICE_TYPE)
+    unit_price = F.col("price").cast(PRICE_TYPE)
     return [
         F.col("invoice").alias("order_id"),
         normalize_sku(F.col("stock_code")).alias("sku"),

@@ -94,6 +94,11 @@ def auc(scored: DataFrame, label: str, score: str) -> float | None:
                       F.col(label).cast("double").alias(label)))
 
 
+def _unscored(targets: DataFrame, column: str) -> DataFrame:
+    """The products without a score, where no history is there to learn from."""
+    return targets.select("sku", F.lit(None).cast("double").alias(column))
+
+
 # Next-month churn
 
 def next_month_churn_training(features: DataFrame, last_known: str) -> DataFrame:
@@ -104,13 +109,16 @@ def next_month_churn_training(features: DataFrame, last_known: str) -> DataFrame
 
 
 def next_month_churn(activity: DataFrame,
-                     score_month: str = "2010-10") -> tuple[DataFrame, PipelineModel]:
+                     score_month: str = "2010-10") -> tuple[DataFrame, PipelineModel | None]:
     """Churn probability for next month of every product active in
     ``score_month``, learned from the months up to ``score_month`` only."""
     history = activity.where(F.col("month") <= score_month)
     features = history_features(history)
-    model = _classifier("label").fit(next_month_churn_training(features, score_month))
     targets = features.where((F.col("month") == score_month) & (F.col("is_active") == 1))
+    training = next_month_churn_training(features, score_month)
+    if training.isEmpty():
+        return _unscored(targets, "churn_probability"), None
+    model = _classifier("label").fit(training)
     scored = model.transform(targets)
     return scored.select("sku", _probability(scored).alias("churn_probability")), model
 
@@ -118,7 +126,7 @@ def next_month_churn(activity: DataFrame,
 # Quarter silence
 
 def quarter_silence(activity: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG
-                    ) -> tuple[DataFrame, PipelineModel]:
+                    ) -> tuple[DataFrame, PipelineModel | None]:
     """Chance of no sales in the three risk months for each product that
     sold before them, learned from earlier three-month spells."""
     first_risk = config.month_label(config.risk_months[0])
@@ -128,8 +136,11 @@ def quarter_silence(activity: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG
     last_anchor = config.month_label(config.risk_months[0] - 4)
     training = (features.where(F.col("month") <= last_anchor)
                 .withColumn("label", (F.col("active_next3") == 0).cast("double")))
+    targets = features.where(F.col("month") == as_of)
+    if training.isEmpty():
+        return _unscored(targets, "silent_probability"), None
     model = _classifier("label").fit(training)
-    scored = model.transform(features.where(F.col("month") == as_of))
+    scored = model.transform(targets)
     return scored.select("sku", _probability(scored).alias("silent_probability")), model
 
 
@@ -168,7 +179,7 @@ def demand_features(profile: DataFrame, months: list[str]) -> DataFrame:
 
 def december_demand(transactions: DataFrame, first_month: str = "2009-12",
                     forecast_month: str = "2010-12", train_from: str = "2010-01",
-                    cutoff_day: int = 9) -> tuple[DataFrame, PipelineModel]:
+                    cutoff_day: int = 9) -> tuple[DataFrame, PipelineModel | None]:
     """Forecast full-month lines of ``forecast_month`` per product from its
     first ``cutoff_day`` days and earlier months (Poisson regression,
     trained on the complete months from ``train_from`` on)."""
@@ -184,6 +195,10 @@ def december_demand(transactions: DataFrame, first_month: str = "2009-12",
             year, month = year + 1, 1
     features = demand_features(month_day_profile(transactions, cutoff_day), months)
     training = features.where((F.col("month") >= train_from) & (F.col("month") < forecast_month))
+    if training.isEmpty():
+        targets = features.where(F.col("month") == forecast_month)
+        return targets.select("sku", F.col("lines_early").cast("bigint").alias("lines_to_date"),
+                              F.lit(None).cast("double").alias("forecast_lines")), None
     model = Pipeline(stages=[
         VectorAssembler(inputCols=DEMAND_FEATURES, outputCol="features"),
         GeneralizedLinearRegression(family="poisson", link="log", labelCol="lines",

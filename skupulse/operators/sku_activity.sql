@@ -1,18 +1,13 @@
--- Dense grid of 2010 products by month.
+-- Lines and revenue of every product sold in 2010, for each month of that year.
 -- uses: transactions
-WITH yr AS (
-    SELECT * FROM transactions
-    WHERE order_date >= DATE '2010-01-01' AND order_date < DATE '2011-01-01'
-), skus AS (SELECT DISTINCT sku FROM yr),
-months AS (SELECT '2010-' || lpad(CAST(m AS VARCHAR), 2, '0') AS month FROM range(1, 13) t(m)),
-sm AS (
-    SELECT sku, strftime(order_date, '%Y-%m') AS month, count(*) AS orders,
-           sum(line_revenue) AS revenue
-    FROM yr GROUP BY 1, 2
+WITH sold AS (
+    SELECT sku, month(order_date) AS sale_month, line_revenue
+    FROM transactions
+    WHERE year(order_date) = 2010
 )
-SELECT s.sku, m.month,
-       CAST(coalesce(sm.orders, 0) AS BIGINT) AS orders,
-       CAST(coalesce(sm.revenue, 0) AS DECIMAL(18,2)) AS revenue,
-       CAST(CASE WHEN sm.orders > 0 THEN 1 ELSE 0 END AS INTEGER) AS is_active
-FROM skus s CROSS JOIN months m
-LEFT JOIN sm ON s.sku = sm.sku AND m.month = sm.month
+SELECT sku, printf('2010-%02d', m) AS month,
+       count(*) FILTER (WHERE sale_month = m) AS orders,
+       CAST(coalesce(sum(line_revenue) FILTER (WHERE sale_month = m), 0) AS DECIMAL(18,2)) AS revenue,
+       CAST(bool_or(sale_month = m) AS INTEGER) AS is_active
+FROM sold, generate_series(1, 12) months(m)
+GROUP BY sku, m

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skupulse.operators import activity as activity_ops
 from skupulse.operators import churn as churn_ops
 from skupulse.operators import cleaning as cleaning_ops
-from skupulse.plans import exports, incremental, stages
+from skupulse.plans import exports, incremental, jobs, stages
 from skupulse.plans.stages import Analysis
 from skupulse.plans.store import TableStore
 from tests.compare import assert_same, duckdb_for, normalize_rows
@@ -29,7 +29,6 @@ STORED_JOBS = {
     "rejected_line_quarantine": stages.rejected_line_quarantine,
     "dedupe_resent_lines": stages.dedupe_resent_lines,
     "duplicate_line_audit": stages.duplicate_line_audit,
-    "export_report_extracts": exports.export_report_extracts,
     "partitioned_transactions_write": exports.partitioned_transactions_write,
     "incremental_transactions_load": incremental.incremental_transactions_load,
     "catalog_upsert": incremental.catalog_upsert,
@@ -168,3 +167,113 @@ def test_partitioned_store_has_one_folder_per_month(spark, scratch):
                        for m in months}
     assert Counter(normalize_rows(stored.drop("order_month").collect())) == \
         Counter(normalize_rows(tx.collect()))
+
+
+# Changed exports
+
+def copy_of_export(spark, target: str, keep=None) -> None:
+    """The smallest export, or the lines that ``keep`` selects, under ``target``."""
+    for name in ("admin_codes", "price_bands", "invoice_lines"):
+        table = spark.read.parquet(f"{small_folder()}/{name}.parquet")
+        if keep is not None and name == "invoice_lines":
+            table = table.where(keep)
+        table.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+
+
+FOLLOWING = {
+    "activity_run": stages.activity_run, "churn_run": stages.churn_run, "risk_run": stages.risk_run,
+    "restart_full_refresh": stages.restart_full_refresh, "sku_churn": jobs.sku_churn,
+    "append_churn_month": incremental.append_churn_month,
+    "sku_status_rollforward": incremental.sku_status_rollforward,
+}
+
+
+def test_jobs_follow_a_replaced_export(spark, scratch):
+    copy_of_export(spark, f"{scratch}/changing", F.col("loaded_at") < "2010-08-01")
+    copy_of_export(spark, f"{scratch}/fresh")
+    before = {name: job(spark, f"{scratch}/changing").count() for name, job in FOLLOWING.items()}
+    assert before["sku_churn"] > 0
+    copy_of_export(spark, f"{scratch}/changing")
+    for name, job in FOLLOWING.items():
+        found, expected = (normalize_rows(job(spark, f"{scratch}/{f}").collect()) for f in ("changing", "fresh"))
+        assert Counter(found) == Counter(expected), name
+
+
+def test_jobs_on_an_export_without_rows(spark, scratch):
+    copy_of_export(spark, scratch, F.lit(False))
+    for job in (incremental.sku_status_rollforward, jobs.next_month_churn_model, jobs.risk_flag_model,
+                jobs.december_demand_forecast, jobs.approx_price_quantiles, incremental.catalog_upsert,
+                incremental.restate_late_months, incremental.incremental_transactions_load):
+        assert job(spark, scratch).count() == 0, job.__name__
+
+
+# Merges that stop between two writes
+
+class Stopped(Exception):
+    pass
+
+
+def clean_halves(spark, store_folder):
+    a = Analysis.open(spark, small_folder(), store_folder=store_folder)
+    split = dt.datetime(2010, 7, 1, tzinfo=dt.timezone.utc)
+    raw, codes = a.tables.invoice_lines, a.tables.admin_codes
+    early, late = (cleaning_ops.clean_transactions(part(raw, split), codes)
+                   for part in (incremental.loaded_before, incremental.loaded_from))
+    return a, early, late, cleaning_ops.clean_transactions(raw, codes)
+
+
+@pytest.mark.parametrize("writes", [1, 2])
+def test_catalog_merge_stopped_and_retried(spark, scratch, monkeypatch, writes):
+    a, early, late, every = clean_halves(spark, scratch)
+    incremental.build_catalog(a.store, early, a.tables.price_bands)
+    write, done = TableStore.write, []
+
+    def stopping(self, name, *args, **options):
+        if len(done) == writes:
+            raise Stopped
+        done.append(name)
+        return write(self, name, *args, **options)
+
+    monkeypatch.setattr(TableStore, "write", stopping)
+    with pytest.raises(Stopped):
+        incremental.upsert_catalog(a.store, late, a.tables.price_bands, "late")
+    monkeypatch.setattr(TableStore, "write", write)
+    for _ in range(2):
+        merged = incremental.upsert_catalog(a.store, late, a.tables.price_bands, "late")
+        assert merged.agg(F.sum("total_orders")).first()[0] == every.count()
+
+
+@pytest.mark.parametrize("step", ["write_activity", "write_churn"])
+def test_restatement_stopped_and_retried(spark, scratch, monkeypatch, step):
+    a, early, late, every = clean_halves(spark, scratch)
+    tables = incremental.MonthlyTables(a.store)
+    tables.write_activity(activity_ops.sku_activity(early))
+    tables.write_churn(churn_ops.sku_churn(tables.activity()))
+    write = getattr(incremental.MonthlyTables, step)
+
+    def stopping(self, df, *args):
+        write(self, df, *args)
+        raise Stopped
+
+    monkeypatch.setattr(incremental.MonthlyTables, step, stopping)
+    with pytest.raises(Stopped):
+        incremental.restate(tables, late, "late")
+    monkeypatch.setattr(incremental.MonthlyTables, step, write)
+    assert incremental.restate(tables, late, "late")
+    assert incremental.restate(tables, late, "late") == []
+    expected = churn_ops.sku_churn(activity_ops.sku_activity(every))
+    assert Counter(normalize_rows(tables.churn().collect())) == Counter(normalize_rows(expected.collect()))
+
+
+def test_backlog_keeps_a_batch_for_each_window(spark, scratch):
+    """A line loaded exactly at a cutoff belongs to the window it ends."""
+    a = Analysis.open(spark, small_folder(), store_folder=scratch)
+    exact = a.tables.invoice_lines.agg(F.expr("percentile_approx(unix_micros(loaded_at), 0.4)")).first()[0]
+    cutoffs = [incremental._from_micros(exact + step * 10 ** 12) for step in (-5, 0, 3)]
+    nightly = incremental.NightlyTransactions(a.store)
+    assert nightly.append_each(a.tables.invoice_lines, a.tables.admin_codes, cutoffs) == 3
+    assert nightly.append_each(a.tables.invoice_lines, a.tables.admin_codes, cutoffs) == 0
+    for after, upto in zip([None, *cutoffs], cutoffs):
+        window = incremental.loaded_window(a.tables.invoice_lines, after, upto)
+        stored = spark.read.parquet(f"{scratch}/{nightly.name}/batch={incremental._micros(upto)}")
+        assert stored.count() == cleaning_ops.clean_transactions(window, a.tables.admin_codes).count() > 0
