@@ -10,7 +10,9 @@ import io
 import pytest
 
 from skupulse.__main__ import report_jobs
+from skupulse.operators.cleaning import clean_transactions
 from skupulse.plans import jobs
+from skupulse.sources import load_tables
 from tests.conftest import data_dir
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -38,10 +40,13 @@ def test_audit_counts_read_three_columns(spark):
 
 
 def test_cleaning_filters_reach_the_scan(spark):
-    text = plan_text(jobs.clean_transactions(spark, f"{data_dir()}/sf0.001"))
+    t = load_tables(spark, f"{data_dir()}/sf0.001")
+    text = plan_text(clean_transactions(t.invoice_lines, t.admin_codes))
     pushed = next(line for line in text.splitlines() if line.startswith("PushedFilters"))
     for f in ("IsNotNull(customer_id)", "GreaterThan(quantity,0)", "GreaterThan(price,0.0)"):
         assert f in pushed
-    assert "Exchange" not in text
+    # Only the admin codes move; the lines stay where they are read.
+    assert "SortMergeJoin" not in text and "RoundRobin" not in text
+    assert all("_admin_code" in line for line in text.splitlines() if "hashpartitioning" in line)
     assert "loaded_at" not in next(line for line in text.splitlines()
                                    if line.startswith("ReadSchema"))
