@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from skupulse.operators import risk as risk_ops
 from skupulse.plans.store import TableStore
 from skupulse.schemas import (
     AT_RISK_DDL,
+    MONEY_TYPE,
     SKU_ACTIVITY_DDL,
     SKU_CATALOG_DDL,
     SKU_CHURN_DDL,
@@ -38,6 +40,7 @@ from skupulse.schemas import (
 )
 from skupulse.session import store_root
 from skupulse.sources import Tables, load_tables
+from skupulse.sources.files import load_admin_codes, load_price_bands, load_published_csv
 
 TABLE_ORDER = ("transactions", "sku_catalog", "sku_activity", "sku_churn", "at_risk_skus")
 TABLE_SCHEMAS = {
@@ -224,6 +227,25 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return table_counts(a)
 
 
+def refresh_published_csv(spark: SparkSession, csv_folder: str, lookup_folder: str) -> DataFrame:
+    """The five tables from the dataset's published CSV files; per table its
+    rows and summed revenue. ``lookup_folder`` holds the two lookup tables."""
+    tables = Tables(load_published_csv(spark, csv_folder),
+                    load_admin_codes(spark, f"{lookup_folder}/admin_codes.parquet"),
+                    load_price_bands(spark, f"{lookup_folder}/price_bands.parquet"))
+    a = Analysis(tables, TableStore(spark, store_root(spark, csv_folder, "published")))
+    refresh(a)
+    revenue = {"transactions": "line_revenue", "sku_catalog": "total_revenue",
+               "sku_activity": "revenue", "sku_churn": "revenue"}
+    parts = []
+    for name in TABLE_ORDER:
+        total = F.coalesce(F.sum(revenue[name]), F.lit(0)) if name in revenue else F.lit(None)
+        parts.append(a.stored(name).agg(F.count(F.lit(1)).alias("row_count"),
+                                        total.cast(MONEY_TYPE).alias("revenue"))
+                     .select(F.lit(name).alias("table_name"), "row_count", "revenue"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def resume_refresh(a: Analysis) -> int:
     """Finish the latest refresh of this store; returns the stages rerun.
 

@@ -14,6 +14,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 WORK_DIR_KEY = "skupulse.work.dir"
+# Raised whenever a stored table or a stream's state changes its columns, so
+# that a newer library never reads what an older one stored.
+STORE_LAYOUT = 2
 EXPORT_TABLES = ("invoice_lines", "admin_codes", "price_bands")
 
 
@@ -96,7 +99,7 @@ def store_root(spark: SparkSession, source_folder: str, job: str = "") -> str:
     two inputs never share tables, reruns on the same export use the same
     tables, and a changed export starts with none.
     """
-    source = f"{source_folder.rstrip('/')}\n{export_version(spark, source_folder)}"
+    source = f"{STORE_LAYOUT}\n{source_folder.rstrip('/')}\n{export_version(spark, source_folder)}"
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     root = f"{shared_dir(spark)}/skupulse/{digest}"
     return f"{root}/{job}" if job else root

@@ -99,6 +99,40 @@ def load_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet",
     raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
 
 
+# Column names of the dataset as published, with those used here.
+PUBLISHED_COLUMNS = {
+    "Invoice": "invoice", "StockCode": "stock_code", "Description": "description",
+    "Quantity": "quantity", "InvoiceDate": "invoice_date", "Price": "price",
+    "Customer ID": "customer_id", "Country": "country",
+}
+
+
+def load_published_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The dataset in its published CSV form as invoice lines without a load time.
+
+    Columns are found by the names in the header. Text is kept as it is,
+    line breaks included; an empty field is NULL. Whole numbers may end in
+    ``.0``. A file that lacks a column is refused, and so is a folder whose
+    files order their columns differently.
+    """
+    text = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("enforceSchema", False).option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    missing = [name for name in PUBLISHED_COLUMNS if name not in text.columns]
+    if missing:
+        raise ValueError(f"{path} lacks column(s): {', '.join(missing)}")
+    kinds = {f.name: f.dataType for f in INVOICE_LINES.fields}
+    out = []
+    for published, name in PUBLISHED_COLUMNS.items():
+        field = F.nullif(F.col(f"`{published}`"), F.lit(""))
+        if isinstance(kinds[name], T.LongType):
+            field = _numeric(field, T.DecimalType(38, 6)).cast(T.LongType())
+        elif not isinstance(kinds[name], T.StringType):
+            field = _numeric(field, kinds[name])
+        out.append(field.alias(name))
+    return text.select(*out, F.lit(None).cast(kinds["loaded_at"]).alias("loaded_at"))
+
+
 def read_invoice_lines_stream(spark: SparkSession, folder: str,
                               fmt: str = "parquet",
                               max_files_per_trigger: int | None = None,
