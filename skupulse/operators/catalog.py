@@ -156,3 +156,24 @@ def price_tier_migration(transactions: DataFrame, price_bands: DataFrame,
             .when(F.col("h2_price_tier") < F.col("h1_price_tier"), F.lit("down"))
             .otherwise(F.lit("same")))
     return out.withColumn("tier_change", move).orderBy("sku")
+
+
+def sku_survival_curve(catalog: DataFrame, data_end: dt.date = dt.date(2010, 12, 9),
+                       silent_days: int = 90) -> DataFrame:
+    """Share of products per price tier that outlive each length of life
+    (Kaplan-Meier estimate).
+
+    A product has ended if it sold nothing in the last ``silent_days`` days
+    before ``data_end``. One that still sells counts as at risk up to its
+    present age and never as ended.
+    """
+    ended = F.datediff(F.lit(data_end), "last_seen_date") > silent_days
+    lives = (catalog.where(F.col("first_seen_date").isNotNull())
+             .groupBy("price_tier", F.col("active_lifespan_days").alias("days"))
+             .agg(F.count(F.lit(1)).alias("products"), F.count_if(ended).alias("ended")))
+    tier = Window.partitionBy("price_tier")
+    at_risk = F.sum("products").over(tier.orderBy(F.desc("days")))
+    steps = lives.withColumn("at_risk", at_risk).where(F.col("ended") > 0)
+    outlived = F.product(1 - F.col("ended") / F.col("at_risk")).over(tier.orderBy("days"))
+    return steps.select("price_tier", "days", "at_risk", "ended",
+                        (100 * outlived).alias("survival_pct")).orderBy("price_tier", "days")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skupulse.config import DEFAULT_CONFIG, AnalysisConfig
 from skupulse.functions.expressions import (
+    normalize_order_date,
     exact_round_ratio,
     month_label,
     normalize_sku,
@@ -127,20 +128,54 @@ def sku_customer_reach(transactions: DataFrame) -> DataFrame:
     ).orderBy("sku")
 
 
-def sku_returns_netting(raw: DataFrame, admin_codes: DataFrame,
-                        config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Units sold against units returned per product, treating returns as
-    their own lines rather than dropping them."""
+def _sales_and_returns(raw: DataFrame, admin_codes: DataFrame, config: AnalysisConfig) -> DataFrame:
+    """Product lines of known customers with ``is_sale`` and ``is_return``."""
     flagged = with_admin_flag(raw, admin_codes)
-    code = F.trim(F.col("stock_code"))
+    code, description, quantity = F.trim(F.col("stock_code")), F.col("description"), F.col("quantity")
     product_line = (code.isNotNull() & (F.length(code) >= config.min_code_length)
                     & ~F.col(ADMIN_FLAG) & F.col("customer_id").isNotNull()
                     & (F.col("price") > 0))
-    quantity = F.col("quantity")
-    description = F.col("description")
-    is_sale = ((quantity > 0) & description.isNotNull() & (F.trim(description) != ""))
-    is_return = quantity < 0
-    lines = flagged.where(product_line & (is_sale | is_return))
+    named = description.isNotNull() & (F.trim(description) != "")
+    return (flagged.where(product_line & (((quantity > 0) & named) | (quantity < 0)))
+            .withColumns({"is_sale": quantity > 0, "is_return": quantity < 0}))
+
+
+def returns_matched_to_sales(raw: DataFrame, admin_codes: DataFrame,
+                             config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Returned units per customer, product and day, beside the customer's
+    latest purchase of the product up to then and the units bought and
+    returned so far.
+
+    Lines are summed per day first; a window then looks back over the days
+    of one customer and product.
+    """
+    units = F.col("quantity")
+    days = (_sales_and_returns(raw, admin_codes, config)
+            .groupBy(F.col("customer_id").cast("string").alias("customer_id"),
+                     normalize_sku(F.col("stock_code")).alias("sku"),
+                     normalize_order_date(F.col("invoice_date")).alias("return_date"))
+            .agg(F.sum(F.when(F.col("is_sale"), units).otherwise(0)).alias("bought"),
+                 F.sum(F.when(F.col("is_return"), -units).otherwise(0)).alias("returned"))
+            .where(F.col("return_date").isNotNull()))
+    so_far = (Window.partitionBy("customer_id", "sku").orderBy("return_date")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return days.select(
+        "customer_id", "sku", "return_date", F.col("returned").alias("units_returned"),
+        F.max(F.when(F.col("bought") > 0, F.col("return_date"))).over(so_far).alias("last_sale_date"),
+        F.sum("bought").over(so_far).alias("units_bought_to_date"),
+        F.sum("returned").over(so_far).alias("units_returned_to_date"),
+    ).where(F.col("units_returned") > 0).select(
+        "customer_id", "sku", "return_date", "units_returned", "last_sale_date",
+        F.datediff("return_date", "last_sale_date").alias("days_since_sale"),
+        "units_bought_to_date", "units_returned_to_date")
+
+
+def sku_returns_netting(raw: DataFrame, admin_codes: DataFrame,
+                        config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Units sold against units returned per product, treating returns as
+    their own lines rather than dropping them."""
+    quantity, is_sale, is_return = F.col("quantity"), F.col("is_sale"), F.col("is_return")
+    lines = _sales_and_returns(raw, admin_codes, config)
     per_sku = lines.groupBy(normalize_sku(F.col("stock_code")).alias("sku")).agg(
         F.coalesce(F.sum(F.when(is_sale, quantity)), F.lit(0)).alias("units_sold"),
         F.coalesce(-F.sum(F.when(is_return, quantity)), F.lit(0)).alias("units_returned"),

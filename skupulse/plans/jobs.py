@@ -144,8 +144,17 @@ def sku_returns_netting(spark: SparkSession, folder: str) -> DataFrame:
     return sales_ops.sku_returns_netting(t.invoice_lines, t.admin_codes)
 
 
+def returns_matched_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return sales_ops.returns_matched_to_sales(t.invoice_lines, t.admin_codes)
+
+
 # Catalog
 
+def sku_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_ops.sku_survival_curve(_table(spark, folder, "sku_catalog"))
+
+
 def sku_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "sku_catalog")
 

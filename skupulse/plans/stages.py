@@ -266,6 +266,27 @@ def restart_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return table_counts(a).withColumn("stages_rerun", F.lit(ran).cast("int"))
 
 
+def dashboard_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every figure of the headline reports as a row of its own, from
+    the stored tables alone; return the stored rows."""
+    a = Analysis.open(spark, folder)
+    churn, risk, catalog = (a.stored(n) for n in ("sku_churn", "at_risk_skus", "sku_catalog"))
+    reports = {
+        "monthly_retention": churn_ops.monthly_retention(churn),
+        "status_distribution": churn_ops.status_distribution(churn),
+        "churn_by_price_tier": churn_ops.churn_by_price_tier(churn, catalog),
+        "risk_summary": risk_ops.risk_summary(risk),
+        "risk_by_price_tier": risk_ops.risk_by_price_tier(risk, catalog),
+    }
+    figures = []
+    for name, report in reports.items():
+        key, *metrics = report.columns
+        figures.append(report.select(key, *[F.col(m).cast("double").alias(m) for m in metrics])
+                       .unpivot([key], metrics, "metric", "value")
+                       .select(F.lit(name).alias("report"), F.col(key).alias("item"), "metric", "value"))
+    return a.store.write("dashboard_metrics", reduce(DataFrame.unionByName, figures))
+
+
 def rejected_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store every rejected raw line with its reason; return the stored table."""
     a = Analysis.open(spark, folder)
