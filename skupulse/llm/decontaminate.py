@@ -79,7 +79,7 @@ def candidates(texts: DataFrame, windows: DataFrame) -> DataFrame:
     found = F.concat(*[_placed(_shingles(w, n), n) for n in sorted(sizes)]) if sizes else (
         F.array().cast("array<struct<size:int,shingle:long,position:int>>"))
     hits = stored(
-        texts.select("text_key", words(F.col("text")).alias("words"))
+        texts.select("text_key", words(F.col("row.text")).alias("words"))
         .select("text_key", F.size(w).alias("n_words"), F.inline(found))
         .join(_small(known, n_known), ["size", "shingle"]), "shingle-hits")
     counts = hits.groupBy("size", "shingle").count()
@@ -113,7 +113,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     windows = stored(item_windows(benchmark.select("item_id", "text")), "windows")
     texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                        "text", text_key().alias("text_key"))
+                        text_key().alias("text_key"))
     near = (candidates(texts, windows).join(windows, "window")
             .groupBy("text_key")
             .agg(F.collect_set(F.struct("start", "words", "item_ids")).alias("candidates")))
@@ -122,7 +122,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         w, (c["start"] + 1).cast("int"), F.size(c["words"])) == c["words"])
     checked = (
         texts.join(near, "text_key", "left")
-        .select("row", words(F.col("text")).alias("w"), "candidates")
+        .select("row", words(F.col("row.text")).alias("w"), "candidates")
         .select("row", F.size("w").cast("long").alias("n_words"),
                 F.when(F.col("candidates").isNotNull(), exact).alias("found")))
     spans = F.array_sort(F.transform(
