@@ -177,3 +177,71 @@ def sku_survival_curve(catalog: DataFrame, data_end: dt.date = dt.date(2010, 12,
     outlived = F.product(1 - F.col("ended") / F.col("at_risk")).over(tier.orderBy("days"))
     return steps.select("price_tier", "days", "at_risk", "ended",
                         (100 * outlived).alias("survival_pct")).orderBy("price_tier", "days")
+
+
+def _words_by_rarity(names: DataFrame) -> DataFrame:
+    """Each distinct word set with its words, rarest first."""
+    sets = names.select("words").distinct()
+    each = sets.select("words", F.explode("words").alias("word"))
+    counts = each.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return (each.join(counts, "word").groupBy("words")
+            .agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ranked")))
+
+
+def _similar_word_sets(names: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of word sets (each with itself too) that share ``threshold`` of
+    their words.
+
+    Two such sets have a word in common among the rarest few of each, so
+    only these are joined, to sets of a size that can still be similar. A
+    pair counts where the first of its common rare words meets.
+    """
+    size = F.size("ranked")
+    # The margin keeps a product like 0.55 * 100 from being rounded up.
+    needed = F.ceil(size * threshold - 1e-9).cast("int")
+    rare = _words_by_rarity(names).select(
+        "words", size.alias("size"), F.slice("ranked", F.lit(1), size - needed + 1).alias("rare"))
+    largest = F.floor(F.col("size") / threshold + 1e-9).cast("int")
+    small = rare.select(
+        F.col("words").alias("words_a"), F.col("size").alias("size_a"), F.col("rare").alias("rare_a"),
+        F.explode(F.sequence("size", largest)).alias("size_b"),
+    ).withColumn("shared", F.explode("rare_a"))
+    large = rare.select(
+        F.col("words").alias("words_b"), F.col("size").alias("size_b"), F.col("rare").alias("rare_b"),
+        F.explode("rare").alias("shared"))
+    common = F.size(F.array_intersect("words_a", "words_b"))
+    return (small.join(large, ["shared", "size_b"])
+            .where((F.col("size_a") < F.col("size_b")) | (F.col("words_a") <= F.col("words_b")))
+            .where(F.array_intersect("rare_a", "rare_b")[0] == F.col("shared"))
+            .select("words_a", "words_b",
+                    (common / (F.col("size_a") + F.col("size_b") - common)).alias("similarity"))
+            .where(F.col("similarity") >= threshold))
+
+
+def likely_duplicate_skus(catalog: DataFrame, threshold: float = 0.75) -> DataFrame:
+    """Pairs of products whose names share at least ``threshold`` of their
+    words: often one product that moved to a new code.
+
+    ``sku_a`` is the one seen first; ``gap_days`` runs from its last sale to
+    the first sale of ``sku_b``. Names are compared once per distinct word
+    set, then their products are paired.
+    """
+    pieces = F.split(F.upper("product_name"), r"\s+")
+    names = catalog.select(
+        F.struct(F.col("first_seen_date").isNull().alias("undated"), "first_seen_date", "sku",
+                 "product_name", "last_seen_date").alias("product"),
+        F.array_sort(F.array_distinct(F.filter(pieces, lambda w: w != ""))).alias("words"),
+    ).where(F.size("words") > 0)
+    left = names.select(F.col("words").alias("words_a"), F.col("product").alias("x"))
+    right = names.select(F.col("words").alias("words_b"), F.col("product").alias("y"))
+    pairs = (_similar_word_sets(names, threshold).join(left, "words_a").join(right, "words_b")
+             .where((F.col("words_a") != F.col("words_b")) | (F.col("x.sku") < F.col("y.sku"))))
+    # Products compare by first sale (none: last), then by code.
+    x_first = F.col("x") < F.col("y")
+    return pairs.select(
+        F.when(x_first, F.col("x")).otherwise(F.col("y")).alias("a"),
+        F.when(x_first, F.col("y")).otherwise(F.col("x")).alias("b"), "similarity",
+    ).select(
+        F.col("a.sku").alias("sku_a"), F.col("b.sku").alias("sku_b"),
+        F.col("a.product_name").alias("name_a"), F.col("b.product_name").alias("name_b"),
+        "similarity", F.datediff("b.first_seen_date", "a.last_seen_date").alias("gap_days"))

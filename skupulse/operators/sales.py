@@ -128,6 +128,38 @@ def sku_customer_reach(transactions: DataFrame) -> DataFrame:
     ).orderBy("sku")
 
 
+def basket_products(transactions: DataFrame) -> DataFrame:
+    """One row per invoice and product on it; lines without invoice are left out."""
+    return transactions.where(F.col("order_id").isNotNull()).select("order_id", "sku").distinct()
+
+
+def bought_together(baskets: DataFrame, one_in: int = 1000) -> DataFrame:
+    """Pairs of products that at least one in ``one_in`` invoices hold
+    together, with their support and lift.
+
+    Takes the rows of ``basket_products``. A product of a frequent pair is
+    itself on that many invoices, so all others go before pairs are formed:
+    at most ``one_in`` x the mean number of products per invoice are left,
+    however large the catalog. Invoices meet themselves in an ordinary join,
+    which Spark splits where one of them is very large.
+    """
+    total = baskets.agg(F.count_distinct("order_id")).scalar()
+    frequent = (baskets.groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") * one_in >= total))
+    held = baskets.join(frequent, "sku")
+    a = held.select("order_id", F.col("sku").alias("sku_a"), F.col("n").alias("baskets_a"))
+    b = held.select("order_id", F.col("sku").alias("sku_b"), F.col("n").alias("baskets_b"))
+    pairs = (a.join(b, "order_id").where(F.col("sku_a") < F.col("sku_b"))
+             .groupBy("sku_a", "sku_b", "baskets_a", "baskets_b")
+             .agg(F.count(F.lit(1)).alias("baskets"))
+             .where(F.col("baskets") * one_in >= total))
+    both, every = F.col("baskets").cast("double"), total.cast("double")
+    return pairs.select(
+        "sku_a", "sku_b", "baskets", "baskets_a", "baskets_b",
+        (both * 100 / every).alias("support_pct"),
+        (both * every / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"))
+
+
 def _sales_and_returns(raw: DataFrame, admin_codes: DataFrame, config: AnalysisConfig) -> DataFrame:
     """Product lines of known customers with ``is_sale`` and ``is_return``."""
     flagged = with_admin_flag(raw, admin_codes)

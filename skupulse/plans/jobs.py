@@ -149,8 +149,20 @@ def returns_matched_to_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales_ops.returns_matched_to_sales(t.invoice_lines, t.admin_codes)
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products often on the same invoice. The invoices' products are stored
+    first, as the report reads them several times."""
+    a = Analysis.open(spark, folder)
+    baskets = a.store.write("basket_products", sales_ops.basket_products(a.stored("transactions")))
+    return sales_ops.bought_together(baskets)
+
+
 # Catalog
 
+def likely_duplicate_skus(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_ops.likely_duplicate_skus(_table(spark, folder, "sku_catalog"))
+
+
 def sku_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_ops.sku_survival_curve(_table(spark, folder, "sku_catalog"))
 

@@ -83,9 +83,14 @@ def _assert_rows(df: DataFrame, condition, message: str) -> DataFrame:
 
 def run_cleaning(a: Analysis) -> None:
     raw = a.tables.invoice_lines
-    tx = a.store.write("transactions",
-                       cleaning_ops.clean_transactions(raw, a.tables.admin_codes, a.config))
-    a.store.write("sku_catalog", catalog_ops.sku_catalog(tx, a.tables.price_bands))
+    a.store.write("transactions",
+                  cleaning_ops.clean_transactions(raw, a.tables.admin_codes, a.config))
+    store_catalog(a)
+
+
+def store_catalog(a: Analysis) -> None:
+    a.store.write("sku_catalog",
+                  catalog_ops.sku_catalog(a.stored("transactions"), a.tables.price_bands))
 
 
 def run_activity(a: Analysis) -> None:
@@ -161,14 +166,11 @@ def risk_report(a: Analysis) -> DataFrame:
     return risk_ops.risk_summary(a.stored("at_risk_skus"))
 
 
-def table_counts(a: Analysis) -> DataFrame:
+def table_counts(a: Analysis, names: tuple[str, ...] = TABLE_ORDER) -> DataFrame:
     parts = [a.stored(name).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count")
-             for name in TABLE_ORDER]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+             for name in names]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Jobs
@@ -287,14 +289,17 @@ def dashboard_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return a.store.write("dashboard_metrics", reduce(DataFrame.unionByName, figures))
 
 
-def rejected_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Store every rejected raw line with its reason; return the stored table."""
-    a = Analysis.open(spark, folder)
+def store_quarantine(a: Analysis) -> DataFrame:
     rejected = cleaning_ops.rejected_lines(a.tables.invoice_lines, a.tables.admin_codes,
                                            a.config)
     return a.store.write("quarantine", rejected)
 
 
+def rejected_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every rejected raw line with its reason; return the stored table."""
+    return store_quarantine(Analysis.open(spark, folder))
+
+
 def dedupe_resent_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store the export without resent lines; return the stored table."""
     a = Analysis.open(spark, folder)

@@ -2,8 +2,8 @@
 
 ``export_stream.export_stream`` reads the export's landing folder as a
 stream, oldest files first; ``start_clean_transactions``, ``start_monthly_sku_sales``,
-``start_raw_audit_counts`` and ``start_daily_revenue_cutoff`` start the
-jobs, and ``drain`` ends a processing-time query once it is idle.
+``start_raw_audit_counts``, ``start_daily_revenue_cutoff`` and
+``start_silent_skus`` start the jobs, and ``drain`` ends a processing-time query once it is idle.
 """
 
 from skupulse.streaming.export_stream import (
@@ -13,6 +13,7 @@ from skupulse.streaming.export_stream import (
     start_daily_revenue_cutoff,
     start_monthly_sku_sales,
     start_raw_audit_counts,
+    start_silent_skus,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "start_daily_revenue_cutoff",
     "start_monthly_sku_sales",
     "start_raw_audit_counts",
+    "start_silent_skus",
 ]
