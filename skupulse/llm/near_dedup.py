@@ -9,6 +9,8 @@ the estimate takes off.
 1. Documents with equal sets are one node.
 2. Bands of registers bring similar nodes together. Each band links its
    members to one of them, not all pairs, and links whose estimate is low go.
+   In a large corpus unrelated texts meet in a band too: members unlike the
+   one they were linked to meet again, without it, in a wider band.
 3. What hangs together is a family. Its full sets are compared in tasks of
    bounded size: a search through the family from node to node that looks
    only at nodes not reached yet finds its exact groups, and emits one link
@@ -20,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,6 +38,7 @@ from skupulse.llm.tables import documents, stored, text_key
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REGISTERS, BAND = 256, 6
+BAND_WIDTHS = (BAND, 7, 8, 10)
 MANTISSA_BITS = 4
 # Share of registers that agree by chance: same leading zeros, same next bits.
 CHANCE = 0.35 / (1 << MANTISSA_BITS)
@@ -86,14 +90,15 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_key", "n_shingles", "set_key", "sketch"])
 
 
-def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps the links whose estimated similarity makes them one family."""
+def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to each link whether its estimated similarity makes it one family."""
     for batch in batches:
         left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8)
                        .reshape(-1, REGISTERS) for c in ("sketch_a", "sketch_b"))
         agree = (left == right).mean(axis=1)
         estimate = (agree - CHANCE) / (1 - CHANCE)
-        yield batch.select(["a", "b"]).filter(pa.array(estimate >= FAMILY_SIMILARITY))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("a"), batch.column("b"), pa.array(estimate >= FAMILY_SIMILARITY)], ["a", "b", "alike"])
 
 
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,27 +154,47 @@ def _grouping(percent: int):
     return run
 
 
-def band_links(nodes: DataFrame) -> DataFrame:
-    """Links (a, b) from the members of each band to the one with the least hash."""
-    bands = nodes.select("node", F.explode(F.transform(
+def _bands(nodes: DataFrame) -> DataFrame:
+    """node and, for each band, one key per width (band_6, band_7, ...)."""
+    return nodes.select("node", F.inline(F.transform(
         F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
-        lambda i: F.xxhash64(i, F.substring(F.col("sketch"), i * BAND + 1, F.lit(BAND))))).alias("band"))
-    heads = (bands.groupBy("band")
-             .agg(F.min(F.struct(F.xxhash64("node", "band").alias("h"), "node")).alias("head"),
+        lambda i: F.struct(*[
+            F.xxhash64(i, F.substring(F.col("sketch"), i * BAND + 1, F.lit(width))).alias(f"band_{width}")
+            for width in BAND_WIDTHS]))))
+
+
+def _with_heads(bands: DataFrame, key: str) -> DataFrame:
+    """Adds ``head``, the member with the least hash, to the other members of each band."""
+    heads = (bands.groupBy(key)
+             .agg(F.min(F.struct(F.xxhash64("node", key).alias("h"), "node")).alias("head"),
                   F.count("*").alias("members"))
-             .where("members > 1").select("band", F.col("head.node").alias("head")))
-    return (bands.join(stored(heads, "band-heads"), "band").where(F.col("node") != F.col("head"))
-            .select(F.col("node").alias("a"), F.col("head").alias("b")).distinct())
+             .where("members > 1").select(key, F.col("head.node").alias("head")))
+    return bands.join(stored(heads, "band-heads"), key).where(F.col("node") != F.col("head")).drop(key)
 
 
-def families(nodes: DataFrame) -> DataFrame:
-    """node and family for every node that is similar to another one."""
+def band_links(nodes: DataFrame) -> DataFrame:
+    """Links (a, b) between nodes that share a band and look alike."""
     sketches = nodes.select("node", "sketch")
-    links = (band_links(nodes)
-             .join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-             .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b"))
     kind = nodes.schema["node"].dataType.simpleString()
-    found = stored(components(links.mapInArrow(similar, f"a {kind}, b {kind}")), "families")
+    bands, found = _bands(nodes), []
+    for width in BAND_WIDTHS:
+        met = stored(_with_heads(bands, f"band_{width}"), "band-members")
+        pairs = (met.select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
+                 .join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+                 .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b"))
+        compared = stored(pairs.mapInArrow(compare, f"a {kind}, b {kind}, alike boolean"), "band-links")
+        found.append(compared.where("alike").select("a", "b"))
+        unlike = compared.where("not alike")
+        if unlike.isEmpty():
+            break
+        same_link = (F.col("node") == F.col("a")) & (F.col("head") == F.col("b"))
+        bands = met.join(unlike, same_link, "left_semi").drop("head")
+    return reduce(DataFrame.unionByName, found)
+
+
+def families(nodes: DataFrame) -> DataFrame:
+    """node and family for every node that is similar to another one."""
+    found = stored(components(band_links(nodes)), "families")
     roots = found.select(F.col("root").alias("node"), F.col("root").alias("family")).distinct()
     return found.withColumnRenamed("root", "family").unionByName(roots)
 
@@ -194,7 +219,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     Documents without words are linked with nothing. A null doc_id counts as
     the smallest. Rows that repeat a document each get its result; extra
     columns are ignored. Links are exact; that two documents which should be
-    linked never meet in a band has a chance of about 3 in a million.
+    linked never meet in a band has a chance of about 3 in a million, and of
+    more where unrelated texts crowd most bands.
     """
     texts = docs.select("doc_id", "text", text_key().alias("text_key"))
     kind = docs.schema["doc_id"].dataType.simpleString()
