@@ -59,11 +59,11 @@ def test_unrelated_texts_do_not_hide_near_copies(spark, monkeypatch):
     """Bands of one register are as crowded here as wide ones in a huge corpus."""
     monkeypatch.setattr(near_dedup, "BAND_WIDTHS", (1, 2, 3, 6))
     texts = []
-    for i in range(0, 3000, 2):
+    for i in range(0, 8000, 2):
         words = [f"{i}w{k}" for k in range(60)]
         texts.append((i, " ".join(words)))
         if i < 200:
-            texts.append((i + 1, " ".join([*words[:30], "changed", *words[31:]])))
+            texts.append((i + 1, " ".join("changed" if k in (10, 30, 50) else w for k, w in enumerate(words))))
     found = near_duplicates(frame(spark, texts)).where("doc_id % 2 = 1")
     assert found.where("component_id = doc_id - 1").count() == found.count() == 100
 
