@@ -1,11 +1,15 @@
-"""Licence texts to look for: short notices, file headers and grants.
+"""Licence texts to look for: short notices, file headers, grants and full texts.
 
-Copyright lines, names and years are left out; comparison ignores case and
-punctuation.
+Copyright lines, names and years are left out of short texts; comparison
+ignores case and punctuation. Full texts are the files of ``licence_texts``,
+named by licence identifier. That of AGPL-3.0 is put together from GPL-3.0 and
+the sections in which they differ, so it may part from the original in details.
 """
 
+from importlib.resources import files
+
 # Licence identifier: texts under which it is commonly stated.
-TEMPLATES = {
+NOTICES = {
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -21,6 +25,16 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
         "except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
+        "except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
+        "writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT "
+        "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the "
+        "specific language governing permissions and limitations under the License.",
+    ],
+    "BSD-2-Clause": [
+        "Released under the BSD 2-Clause License.",
+        "Licensed under the BSD 2-Clause License.",
     ],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
@@ -45,6 +59,24 @@ TEMPLATES = {
         "the GNU General Public License as published by the Free Software Foundation, either version "
         "3 of the License, or (at your option) any later version.",
     ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of "
+        "the GNU Lesser General Public License as published by the Free Software Foundation; either "
+        "version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of "
+        "the GNU Lesser General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License, or (at your option) any later version.",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of "
+        "the GNU Affero General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License, or (at your option) any later version.",
+    ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
@@ -66,3 +98,9 @@ TEMPLATES = {
         "This is free and unencumbered software released into the public domain.",
     ],
 }
+
+FULL_TEXTS = {path.name.removesuffix(".txt"): path.read_text("utf-8")
+              for path in (files(__package__) / "licence_texts").iterdir() if path.name.endswith(".txt")}
+
+TEMPLATES = {name: NOTICES.get(name, []) + [text for n, text in FULL_TEXTS.items() if n == name]
+             for name in [*NOTICES, *sorted(FULL_TEXTS.keys() - NOTICES.keys())]}

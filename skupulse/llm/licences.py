@@ -1,18 +1,22 @@
 """Licence statements in documents, by Dice coefficient over word bigrams.
 
-A document is compared in three units: each line, each paragraph (lines
-up to a blank one) and the whole text. A unit matches a template if twice
-the bigrams they share are at least 90% of the bigrams both have. That
-also bounds the size: a unit with too few or too many words cannot match,
-and most are passed over by their length alone.
+Any run of words may state a licence: a notice within a sentence, a header in a
+comment block or a full text between others. It matches a template if twice
+the bigrams they share are at least 90% of the bigrams both have. So it
+holds at least 82% of the template's bigrams, and a document without these
+is passed over. In others, the best runs are looked for, then what is left
+between them is searched again until no run matches.
 """
 
 from __future__ import annotations
 
 import re
 import sys
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -23,45 +27,84 @@ from skupulse.llm.tables import documents
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 THRESHOLD = 0.9
+WORD = re.compile(r"[^\W_]+")
 FOUND = "array<struct<licence:string,similarity:double,start:int,length:int>>"
 _FOUND = pa.list_(pa.struct([("licence", pa.string()), ("similarity", pa.float64()),
                              ("start", pa.int32()), ("length", pa.int32())]))
 
 
+def lowered(text: str) -> str:
+    """The text in lower case, each character at its place."""
+    return text.replace("\u0130", "i").lower()
+
+
 def bigrams(text: str) -> frozenset[tuple[str, str]]:
     """Pairs of neighbouring words of the normalised text: lower case, letters and digits only."""
-    words = re.findall(r"[^\W_]+", text.lower())
-    return frozenset(zip(words[:-1], words[1:], strict=True))
+    return frozenset(pairwise(WORD.findall(lowered(text))))
 
 
 class Scanner:
-    """Compares units of text with templates at one threshold."""
+    """Compares runs of words with templates at one threshold."""
 
     def __init__(self, templates: dict[str, list[str]], threshold: float):
         self.threshold = threshold
         self.templates = sorted(((len(b), name, b) for name, texts in templates.items()
                                  for b in map(bigrams, texts) if b), key=lambda t: t[:2])
-        sizes = [size for size, *_ in self.templates] or [1]
-        ratio = threshold / (2 - threshold)
-        self.fewest, self.most = min(sizes) * ratio, max(sizes) / ratio
-        self.shortest = 2 * self.fewest
+        self.known = frozenset().union(*(b for *_, b in self.templates))
+        self.ratio = threshold / (2 - threshold)
+
+    def likely(self, pairs: Iterator[tuple[str, str]]) -> list[tuple[int, str, frozenset]]:
+        """Templates of which a text with these bigrams may hold a statement."""
+        seen = self.known.intersection(pairs)
+        return [t for t in self.templates if len(seen) >= self.ratio * t[0] - 1e-9
+                and len(seen & t[2]) >= self.ratio * t[0] - 1e-9]
 
-    def best(self, text: str) -> tuple[str, float] | None:
+    def best(self, found: set[tuple[str, str]], templates: list) -> tuple[str, float] | None:
         """The most similar licence and its similarity, if it reaches the threshold."""
-        if len(text) < self.shortest:
-            return None
-        found = bigrams(text)
-        size, best = len(found), None
-        if not self.fewest <= size <= self.most:
-            return None
-        for length, name, template in self.templates:
-            if 2 * min(size, length) < self.threshold * (size + length):
-                continue
-            similarity = 2 * len(found & template) / (size + length)
+        best = None
+        for length, name, template in templates:
+            similarity = 2 * len(found & template) / (len(found) + length)
             if similarity >= self.threshold and (best is None or similarity > best[1]):
                 best = name, similarity
         return best
 
+    def runs(self, pairs: list[tuple[str, str]]) -> Iterator[tuple[int, float, int, int, str]]:
+        """Shared bigrams, similarity, first and last bigram and licence of
+        matching runs, the best one of all among them.
+
+        The shortest of the best runs neither begins with a bigram that it
+        holds again, nor follows a shared one that it lacks. That leaves few
+        places to begin at and bounds how far each run may reach.
+        """
+        templates = self.likely(pairs)
+        if not templates:
+            return
+        numbers: dict[tuple[str, str], int] = {}
+        code = np.array([numbers.setdefault(p, len(numbers)) for p in pairs])
+        order = np.argsort(code, kind="stable")
+        same = code[order[1:]] == code[order[:-1]]
+        before, after = np.full(len(code), -1), np.full(len(code), len(code))
+        before[order[1:][same]] = order[:-1][same]
+        after[order[:-1][same]] = order[1:][same]
+        for length, name, template in templates:
+            shared = np.array([p in template for p in numbers])[code]
+            begins = shared.copy()
+            begins[1:] &= ~shared[:-1] | (after[:-1] < after[1:])
+            for start in np.flatnonzero(begins).tolist():
+                reach, limit = 2 * length, int(after[start])
+                while True:
+                    end = min(limit, start + reach)
+                    new = before[start:end] < start
+                    size = np.cumsum(new)
+                    if end == limit or size[-1] > length / self.ratio:
+                        break
+                    reach *= 2
+                common = np.cumsum(new & shared[start:end])
+                similarity = 2 * common / (size + length)
+                last = int(np.argmax(similarity))
+                if similarity[last] >= self.threshold:
+                    yield int(common[last]), float(similarity[last]), start, start + last, name
+
     def units(self, text: str) -> Iterator[tuple[int, int]]:
         """Start and end of the lines, paragraphs and whole of a text, each span once."""
         spans, at, opened = {(0, len(text))}, 0, None
@@ -80,20 +123,46 @@ class Scanner:
         return iter(sorted(spans, key=lambda s: (s[0], -s[1])))
 
     def scan(self, text: str) -> list[dict]:
-        """Matching units in order; units within a matching one are not told again."""
-        found, covered = [], -1
+        """Matching runs in order. Runs that share most with a template go
+        first, and none overlap. A run is told as the largest line, paragraph or
+        text around it that matches too and holds no other run."""
+        if not self.likely(pairwise(WORD.findall(lowered(text)))):
+            return []
+        words = list(WORD.finditer(lowered(text)))
+        pairs = list(pairwise(w.group() for w in words))
+        found, todo = [], [(0, len(pairs))]
+        while todo:
+            a, b = todo.pop()
+            taken: list[tuple[int, int, str, float]] = []
+            for _, similarity, first, last, name in sorted(
+                    self.runs(pairs[a:b]), key=lambda r: (-r[0], -r[1])):
+                at = bisect_left(taken, (a + first,))
+                if (at == 0 or taken[at - 1][1] < a + first - 1) and (
+                        at == len(taken) or taken[at][0] > a + last + 1):
+                    taken.insert(at, (a + first, a + last, name, similarity))
+            if taken:
+                found += taken
+                edges = [a, *(e for first, last, *_ in taken for e in (first - 1, last + 2)), b]
+                todo += [(x, y) for x, y in zip(edges[::2], edges[1::2], strict=True) if x < y]
+        found = [(words[first].start(), words[last + 1].end(), name, similarity)
+                 for first, last, name, similarity in sorted(found)]
+        return self._widened(text, words, pairs, found) if found else []
+
+    def _widened(self, text: str, words: list[re.Match], pairs: list, found: list[tuple]) -> list[dict]:
+        starts, ends = [f[0] for f in found], [f[1] for f in found]
+        at, stop = [w.start() for w in words], [w.end() for w in words]
+        templates, wide = self.likely(pairs), set()
         for start, end in self.units(text):
-            if end <= covered or end - start > 40 * self.most + 4000 and not self._few_words(text, start, end):
+            own = bisect_left(starts, start)
+            if own in wide or bisect_right(ends, end) != own + 1 or (
+                    own and ends[own - 1] > start) or (own + 1 < len(found) and starts[own + 1] < end):
                 continue
-            if best := self.best(text[start:end]):
-                found.append({"licence": best[0], "similarity": best[1], "start": start,
-                              "length": end - start})
-                covered = end
-        return found
-
-    def _few_words(self, text: str, start: int, end: int) -> bool:
-        """Whether a long unit may still have few distinct words."""
-        return len(set(text[start:end].lower().split())) <= self.most + 1
+            inside = set(pairs[bisect_left(at, start):bisect_right(stop, end) - 1])
+            if best := self.best(inside, templates):
+                found[own] = (start, end, *best)
+                wide.add(own)
+        return [{"licence": name, "similarity": similarity, "start": start, "length": end - start}
+                for start, end, name, similarity in found]
 
 
 def find_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
