@@ -14,9 +14,10 @@ anchor by anchor. Neighbouring windows with one anchor form a fragment.
 4. Blocks put together what is known of their windows.
 
 A block tells each hash once, however often it holds it, so a passage that
-a third of all texts share costs no task more than one entry for each block.
-An anchor with very many different fragments is replaced by the whole
-window as key, which spreads them.
+a third of all texts share costs no task more than a few entries for each
+block. An anchor with very many different fragments, in all or in one block,
+is replaced by the whole window as key, which spreads them. Of equal windows
+a block then sends the first and marks the others itself.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PART_BYTES = 8 << 20
 ALONE, REPEATED, OPEN, REPEATED_OPEN, SPREAD = 0, 1, 2, 3, 4
-CROWDED = 50_000
+CROWDED, PACKED = 50_000, 32
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -125,12 +126,36 @@ class Fragments:
         both = mixed(self.anchor) ^ self.content
         _, self.unique, self.kind = np.unique(both, return_index=True, return_inverse=True)
 
-    def by_part(self, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-        """For each part of the hash space, numbers of its kinds in text order."""
-        part = (self.anchor[self.unique] >> np.uint64(32)) % np.uint64(parts)
-        order = np.lexsort((self.unique, part))
-        for a, b in equal_runs(part[order]):
-            yield int(part[order[a]]), order[a:b]
+    def by_part(self, parts: int, most: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each part of the hash space, numbers of its kinds in text
+        order, of each anchor the first ``most``."""
+        anchor = self.anchor[self.unique]
+        order = np.lexsort((self.unique, anchor))
+        kinds = [b - a for a, b in equal_runs(anchor[order])]
+        nth = np.arange(len(order)) - np.repeat(np.cumsum(kinds, dtype=np.int64) - kinds, kinds)
+        told = np.sort(order[nth < most])
+        part = (anchor[told] >> np.uint64(32)) % np.uint64(parts)
+        order = told[np.lexsort((self.unique[told], part))]
+        part = (anchor[order] >> np.uint64(32)) % np.uint64(parts)
+        for a, b in equal_runs(part):
+            yield int(part[a]), order[a:b]
+
+    def single_windows(self, code: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+        """The windows of spread fragments: fragment, place in it, hash, whether
+        it is the first of its equals in the block, and how many these are."""
+        fragment = self.unique[(code & SPREAD) > 0]
+        count = self.windows[fragment]
+        fragment, shift = np.repeat(fragment, count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        start = self.first[fragment] + shift
+        key, anchor = self.hash(start, start + length), self.anchor[fragment]
+        order = np.lexsort((start, key, anchor))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(key[order]) != 0) | (np.diff(anchor[order]) != 0)
+        first, copies = np.zeros(len(order), bool), np.zeros(len(order), np.int64)
+        first[order] = new
+        group = np.cumsum(new) - 1
+        copies[order] = np.bincount(group)[group]
+        return fragment, shift, key, first, copies
 
 
 def _read(block: dict, search: Search):
@@ -145,13 +170,13 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def _telling(search: Search, parts: int):
+def _telling(search: Search, parts: int, most: int):
     """mapInArrow: blocks to the hashes of their fragments, by part."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
             ids, _, _, texts, _, found = _read(block, search)
             rows = []
-            for part, kinds in found.by_part(parts):
+            for part, kinds in found.by_part(parts, most):
                 first = found.unique[kinds]
                 owner = ids[np.searchsorted(texts, found.first[first], "right") - 1]
                 rows.append((part, block["block"], found.anchor[first].tobytes(),
@@ -164,7 +189,7 @@ def _telling(search: Search, parts: int):
     return run
 
 
-def _judging(search: Search, crowded: int):
+def _judging(search: Search, crowded: int, most: int):
     """applyInArrow over a part: what each fragment's hashes say about it."""
     def run(table: pa.Table) -> pa.Table:
         def column(name, kind):
@@ -182,7 +207,10 @@ def _judging(search: Search, crowded: int):
         code = np.where(new_kind, np.where(kinds > 1, OPEN, ALONE), REPEATED)
         if not search.keep_first:
             code = np.where(new_kind & (copies > 1), np.where(kinds > 1, REPEATED_OPEN, REPEATED), code)
-        code = np.where((code >= OPEN) & (kinds > crowded), code | SPREAD, code)
+        in_block = np.lexsort((blocks, anchors))
+        cuts = np.flatnonzero(np.r_[True, (np.diff(anchors[in_block]) != 0) | (np.diff(blocks[in_block]) != 0), True])
+        packed = anchors[in_block[cuts[:-1][np.diff(cuts) >= most]]]
+        code = np.where((code >= OPEN) & ((kinds > crowded) | np.isin(a, packed)), code | SPREAD, code)
         out = np.empty(len(code), np.uint8)
         out[order] = code
         ends = np.cumsum(counts)
@@ -192,11 +220,11 @@ def _judging(search: Search, crowded: int):
     return run
 
 
-def _codes(found: Fragments, notes: list[dict], parts: int) -> np.ndarray:
-    """The code of each kind of fragment in the block."""
+def _codes(found: Fragments, notes: list[dict], parts: int, most: int) -> np.ndarray:
+    """The code of each kind of fragment in the block. Those it did not tell are spread."""
     told = {n["part"]: np.frombuffer(n["note"], np.uint8) for n in notes if n["part"] >= 0}
-    code = np.zeros(len(found.unique), np.uint8)
-    for part, kinds in found.by_part(parts):
+    code = np.full(len(found.unique), OPEN | SPREAD, np.uint8)
+    for part, kinds in found.by_part(parts, most):
         code[kinds] = told[part]
     return code
 
@@ -204,21 +232,19 @@ def _codes(found: Fragments, notes: list[dict], parts: int) -> np.ndarray:
 SENT = ["shard", "block", "fragments", "shifts", "windows", "owners", "tokens"]
 
 
-def _sending(search: Search, parts: int):
-    """mapInArrow: one copy of each open fragment of a block, by shard."""
+def _sending(search: Search, parts: int, most: int):
+    """mapInArrow: one copy of each open fragment or spread window of a block, by shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
             ids, _, _, texts, tokens, found = _read(block, search)
-            code = _codes(found, block["notes"], parts)
-            fragment = found.unique[np.flatnonzero(code & OPEN)]
-            spread = (code[code & OPEN > 0] & SPREAD) > 0
-            count = np.where(spread, found.windows[fragment], 1)
-            sent = np.repeat(fragment, count)
-            shift = np.arange(len(sent)) - np.repeat(np.cumsum(count) - count, count)
+            code = _codes(found, block["notes"], parts, most)
+            whole = found.unique[(code & (OPEN | SPREAD)) == OPEN]
+            fragment, place, window, first, _ = found.single_windows(code, search.length)
+            sent = np.r_[whole, fragment[first]]
+            shift = np.r_[np.zeros(len(whole), np.int64), place[first]]
+            windows = np.r_[found.windows[whole], np.ones(int(first.sum()), np.int64)]
+            key = np.r_[found.anchor[whole], window[first]]
             start = found.first[sent] + shift
-            single = np.repeat(spread, count)
-            windows = np.where(single, 1, found.windows[sent])
-            key = np.where(single, found.hash(start, start + search.length), found.anchor[sent])
             shard = (mixed(key) >> np.uint64(32)) % np.uint64(parts)
             owner = ids[np.searchsorted(texts, start, "right") - 1]
             rows = []
@@ -273,11 +299,15 @@ def _comparing(search: Search):
     return run
 
 
-def repeated_tokens(block: dict, search: Search, parts: int) -> tuple:
+def repeated_tokens(block: dict, search: Search, parts: int, most: int) -> tuple:
     """doc_ids, text offsets, bytes, token offsets by text, and for each token
     of the block whether a repeated window covers it."""
     ids, offsets, data, texts, tokens, found = _read(block, search)
-    code = _codes(found, block["notes"], parts)[found.kind] if len(found.first) else np.zeros(0, np.uint8)
+    code = _codes(found, block["notes"], parts, most)
+    fragment, place, _, first, copies = found.single_windows(code, search.length)
+    again = ~first if search.keep_first else copies > 1
+    single = found.first[fragment[again]] + place[again]
+    code = code[found.kind]
     later = np.ones(len(found.first), bool)
     later[found.unique] = False
     if not search.keep_first:
@@ -285,8 +315,8 @@ def repeated_tokens(block: dict, search: Search, parts: int) -> tuple:
     whole = later | ((code & REPEATED) > 0)
     begin, end = found.first[whole], found.first[whole] + found.windows[whole] - 1
     runs = np.frombuffer(b"".join(n["note"] for n in block["notes"] if n["part"] < 0), np.int32).reshape(-1, 3)
-    begin = np.r_[begin, found.first[runs[:, 0]] + runs[:, 1]]
-    end = np.r_[end, found.first[runs[:, 0]] + runs[:, 2]]
+    begin = np.r_[begin, single, found.first[runs[:, 0]] + runs[:, 1]]
+    end = np.r_[end, single, found.first[runs[:, 0]] + runs[:, 2]]
     change = np.zeros(len(tokens) + 1, np.int64)
     np.add.at(change, begin, 1)
     np.add.at(change, end + search.length, -1)
@@ -294,32 +324,33 @@ def repeated_tokens(block: dict, search: Search, parts: int) -> tuple:
 
 
 def over_repeats(docs: DataFrame, search: Search, tell: Callable, columns: str,
-                 crowded: int = CROWDED, part_bytes: int = PART_BYTES) -> DataFrame:
+                 crowded: int = CROWDED, part_bytes: int = PART_BYTES, packed: int = PACKED) -> DataFrame:
     """Applies ``tell`` to every block: a function from what
     ``repeated_tokens`` returns to a record batch with ``columns``."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = stored(texts.mapInArrow(
         pack, "block long, doc_ids array<long>, offsets binary, data binary"), "text-blocks")
-    size = blocks.select(F.octet_length("offsets").alias("n")).agg(F.sum("n")).first()[0]
+    size, count = blocks.agg(F.sum(F.octet_length("offsets")), F.count("*")).first()
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] if size else 0
     parts = max(4, -(-(total or 0) // part_bytes))
+    most = 1 + max(packed, crowded // max(count, 1))
     told = blocks.mapInArrow(
-        _telling(search, parts), "part int, block long, anchors binary, contents binary, owners binary")
+        _telling(search, parts, most), "part int, block long, anchors binary, contents binary, owners binary")
     notes = stored(told.groupBy("part").applyInArrow(
-        _judging(search, crowded), "block long, part int, note binary"), "fragment-notes")
+        _judging(search, crowded, most), "block long, part int, note binary"), "fragment-notes")
 
     def with_notes(table: DataFrame) -> DataFrame:
         grouped = table.groupBy("block").agg(F.collect_list(F.struct("part", "note")).alias("notes"))
         return blocks.join(grouped, "block", "left").withColumn(
             "notes", F.coalesce("notes", F.array().cast("array<struct<part:int,note:binary>>")))
 
-    sent = with_notes(notes).mapInArrow(_sending(search, parts), (
+    sent = with_notes(notes).mapInArrow(_sending(search, parts, most), (
         "shard int, block long, fragments binary, shifts binary, windows binary, owners binary, tokens binary"))
     runs = stored(sent.groupBy("shard").applyInArrow(
         _comparing(search), "block long, part int, note binary"), "repeated-runs")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
-            yield tell(*repeated_tokens(block, search, parts))
+            yield tell(*repeated_tokens(block, search, parts, most))
 
     return with_notes(notes.unionByName(runs)).mapInArrow(finish, columns)

@@ -13,7 +13,7 @@ from skupulse.llm import passages
 from skupulse.llm.byte_repeats import byte_tokens, equal_suffixes, without_repeated_bytes
 from skupulse.llm.induced_sort import Queues, sorted_suffixes
 from skupulse.llm.word_repeats import without_repeated_words
-from tests.llm.rows import frame, in_order, odd_texts, rows
+from tests.llm.rows import frame, in_order, odd_texts, prose, rows
 
 
 def unique_ids(texts):
@@ -66,7 +66,8 @@ def test_no_rows(spark):
     assert without_repeated_words(frame(spark, [])).count() == 0
 
 
-def test_crowded_anchors_give_the_same_result(spark):
+@pytest.mark.parametrize("packed", [1, 32])
+def test_crowded_anchors_give_the_same_result(spark, packed):
     """With a bound of one, every shared anchor is spread by its whole windows."""
     texts = unique_ids(odd_texts())
     search = passages.Search(30, 8, byte_tokens, equal_suffixes, "uint8", keep_first=True)
@@ -77,11 +78,37 @@ def test_crowded_anchors_give_the_same_result(spark):
         gone = [int(repeated[a:b].sum()) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(gone)], ["doc_id", "gone"])
 
-    found = passages.over_repeats(frame(spark, texts), search, tell, "doc_id long, gone long", crowded=1)
+    found = passages.over_repeats(frame(spark, texts), search, tell, "doc_id long, gone long", crowded=1, packed=packed)
     expected = {(d if d is not None else passages.NO_ID, gone) for d, _, gone, *_ in expected_bytes(texts, 30)}
     assert {tuple(r) for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize("packed", [1, 32])
+def test_crowded_words_give_the_same_result(spark, monkeypatch, packed):
+    monkeypatch.setattr(passages.over_repeats, "__defaults__", (1, passages.PART_BYTES, packed))
+    assert rows(without_repeated_words(frame(spark, odd_texts()), 8)) == expected_words(odd_texts(), 8)
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_a_block_sends_a_crowded_passage_once(keep_first):
+    """300 made-up texts around one passage: few entries for its anchors, one copy of each window."""
+    import pyarrow as pa
+
+    texts = [prose(i, 20) + prose(999, 60) + prose(1000 + i, 20) for i in range(300)]
+    search = passages.Search(100, 24, byte_tokens, equal_suffixes, "uint8", keep_first)
+    table = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array(texts)], ["doc_id", "text"])
+    blocks = list(passages.pack(iter([table])))
+    told = pa.Table.from_batches(passages._telling(search, 1, 9)(iter(blocks)))
+    assert np.unique(np.frombuffer(told["anchors"][0].as_py(), np.uint64), return_counts=True)[1].max() == 9
+    notes = passages._judging(search, 50_000, 9)(told).select(["part", "note"]).to_pylist()
+    block = blocks[0].to_pylist()[0] | {"notes": notes}
+    sent = pa.Table.from_batches(passages._sending(search, 1, 9)(iter([pa.RecordBatch.from_pylist([block])])))
+    windows, tokens = np.frombuffer(sent["windows"][0].as_py(), np.int32), sent["tokens"][0].as_py()
+    ends = np.cumsum(windows + 99)
+    single = [tokens[e - 100:e] for e, w in zip(ends, windows, strict=True) if w == 1]
+    assert len(single) > 300 and max(Counter(single).values()) == 1
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text("abc", min_size=1, max_size=60), st.integers(1, 3))
 def test_suffixes_are_sorted(text, times):
