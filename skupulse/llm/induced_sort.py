@@ -5,8 +5,9 @@ larger. Once the leftmost S suffixes of each stretch are in order, all others
 follow: a sweep over the sorted suffixes in rising order puts each L suffix
 behind its successor's place, and a falling sweep does the same for S
 suffixes. The sweeps take their suffixes from one queue for each first
-byte. A queue is a list of arrays and moves to a temporary file where the
-queues grow beyond a bound, so memory holds the text and one batch.
+byte, and leave what is sorted in further queues. A queue is a list of arrays
+and moves to a temporary file where the queues grow beyond a bound. So memory
+holds the text, the types and leftmost S suffixes, and one batch.
 """
 
 from __future__ import annotations
@@ -70,6 +71,11 @@ class Queues:
             if batch:
                 yield np.concatenate(batch)
 
+    def take_back(self, value: int):
+        """What a queue holds, from last to first, in batches as they were put."""
+        while self.parts[value]:
+            yield self._load(self.parts[value].pop())[::-1]
+
     def close(self) -> None:
         if self.file is not None:
             self.file.close()
@@ -126,12 +132,13 @@ def _sort_starts(names: np.ndarray, depth: int) -> np.ndarray:
     return np.argsort(rank, kind="stable")
 
 
-def sorted_suffixes(text: np.ndarray, depth: int):
+def sorted_suffixes(text: np.ndarray, depth: int, limit: int = QUEUE_BYTES):
     """Positions of all suffixes of a byte array in order, in batches. Order
-    is certain for suffixes that differ within ``depth`` bytes."""
+    is certain for suffixes that differ within ``depth`` bytes. Each of the
+    five sets of queues holds up to ``limit`` bytes in memory."""
     small = _is_small(text)
     leftmost = np.flatnonzero(small[1:] & ~small[:-1]) + 1
-    seeds, large = Queues(), Queues()
+    seeds, large, rising, falling, done = (Queues(limit) for _ in range(5))
     if len(leftmost):
         ranked = leftmost[_sort_starts(_names(text, leftmost), depth // 2 + 1)].astype(np.int32)
         seeds.put_all(text[ranked], ranked)
@@ -143,24 +150,21 @@ def sorted_suffixes(text: np.ndarray, depth: int):
         found = found[small[found] == type_small]
         return text[found], found
 
-    done: list[list[np.ndarray]] = [[] for _ in range(256)]
     for value in range(256):
         for batch in large.take(value):
-            done[value].append(batch)
+            rising.put(value, batch)
             large.put_all(*before(batch, False))
         for batch in seeds.take(value):
             large.put_all(*before(batch, False))
-    falling = Queues()
-    out = []
     for value in range(255, -1, -1):
-        own = []
         for batch in falling.take(value):
-            own.append(batch)
+            done.put(value, batch)
+            falling.put_all(*before(batch, True))
+        for batch in rising.take_back(value):
             falling.put_all(*before(batch, True))
-        for batch in reversed(done[value]):
-            falling.put_all(*before(batch[::-1], True))
-            own.append(batch[::-1])
-        out += own
-    for queues in (seeds, large, falling):
+            done.put(value, batch)
+    for queues in (seeds, large, rising, falling):
         queues.close()
-    return (batch[::-1] for batch in reversed(out))
+    for value in range(256):
+        yield from done.take_back(value)
+    done.close()

@@ -117,6 +117,24 @@ def test_suffixes_are_sorted(text, times):
     assert found.tolist() == sorted(range(len(data)), key=lambda i: data[i:])
 
 
+def test_sorted_suffixes_wait_in_files(monkeypatch):
+    """With a small bound, memory never holds more of the suffix array than that."""
+    made = []
+
+    class Watched(Queues):
+        def __init__(self, limit):
+            super().__init__(limit)
+            made.append(self)
+
+    monkeypatch.setattr("skupulse.llm.induced_sort.Queues", Watched)
+    data = prose(5, 3000).encode()
+    batches = sorted_suffixes(np.frombuffer(data, np.uint8), 10_000, limit=400)
+    found = [next(batches)]
+    assert sum(q.held for q in made) <= 5 * 400
+    assert sum(len(p) if isinstance(p, np.ndarray) else p[1] for q in made for part in q.parts for p in part) > 10_000
+    assert np.concatenate([*found, *batches]).tolist() == sorted(range(len(data)), key=lambda i: data[i:])
+
+
 def test_queues_go_on_in_a_file():
     queues = Queues(limit=40)
     for i in range(10):
