@@ -253,14 +253,15 @@ def _encoding(vocab, columns: Callable, names: list[str]) -> Callable:
     """A mapInArrow function: doc_id, n_tokens and what ``columns`` makes of the ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocab.value)
+        tables = Vocabulary(**vocab.value)
+        encoder = Encoder(tables)
         for batch in batches:
             at = 0
             for part in chunks_of([t or "" for t in batch.column("text").to_pylist()]):
                 ids = encoder.encode(part)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(part)),
-                     pa.array([len(i) for i in ids], pa.int64()), *columns(ids, vocab.value)],
+                     pa.array([len(i) for i in ids], pa.int64()), *columns(ids, tables)],
                     ["doc_id", "n_tokens", *names])
                 at += len(part)
 
@@ -268,7 +269,8 @@ def _encoding(vocab, columns: Callable, names: list[str]) -> Callable:
 
 
 def _over_texts(docs: DataFrame, path: str, columns: Callable, names: list[str], kinds: str) -> DataFrame:
-    vocab = docs.sparkSession.sparkContext.broadcast(load_vocabulary(path))
+    # Plain arrays: workers need no installed copy of this package to read them.
+    vocab = docs.sparkSession.sparkContext.broadcast(vars(load_vocabulary(path)))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         _encoding(vocab, columns, names), f"doc_id {kind}, n_tokens long, {kinds}")

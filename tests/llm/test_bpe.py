@@ -2,13 +2,18 @@ from __future__ import annotations
 
 import hashlib
 import os
+import subprocess
+import sys
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
+from skupulse.llm import bpe
 from skupulse.llm.bpe import Encoder, decode, encode_documents, encoding_digests, load_vocabulary
 from tests.llm.rows import frame, in_order, odd_texts, rows
 
@@ -49,3 +54,20 @@ def test_documents(spark, tools):
     assert encoding_digests(frame(spark, []), path()).count() == 0
     row = encode_documents(frame(spark, [(1, "one two")]), path()).first()
     assert row.ids == tools[2].encode("one two").ids and row.n_tokens == len(row.ids)
+
+
+def test_workers_need_no_copy_of_the_package(spark, tmp_path):
+    """What is sent to the workers loads in a Python that can't import the package."""
+    vocab = cloudpickle.dumps(vars(load_vocabulary(path())))
+    run = cloudpickle.dumps(bpe._encoding(SimpleNamespace(value=None), bpe._id_columns, ["ids"]))
+    for name, value in (("vocab", vocab), ("run", run)):
+        (tmp_path / name).write_bytes(value)
+    code = ("import pickle, types, pyarrow as pa\n"
+            "run, vocab = (pickle.load(open(n, 'rb')) for n in ('run', 'vocab'))\n"
+            "run.__closure__[[type(c.cell_contents).__name__ for c in run.__closure__]"
+            ".index('SimpleNamespace')].cell_contents.value = vocab\n"
+            "batch = pa.RecordBatch.from_pydict({'doc_id': [1], 'text': ['one two']})\n"
+            "print([b.to_pydict() for b in run([batch])])")
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, capture_output=True, text=True,
+                          env={k: v for k, v in os.environ.items() if k != "PYTHONPATH"})
+    assert "'n_tokens': [2]" in done.stdout, done.stderr
