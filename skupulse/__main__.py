@@ -8,6 +8,8 @@ Commands:
   CSV extract with a header line.
 - ``reports``: list the report names.
 
+``--year YEAR`` before the command chooses another analysis year than 2010.
+
 FOLDER holds ``invoice_lines``, ``admin_codes`` and ``price_bands`` as
 Parquet. Stored tables go under the session's ``spark.checkpoint.dir``.
 """
@@ -17,6 +19,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from skupulse.config import YEAR_KEY
 from skupulse.plans import exports, jobs, stages
 
 
@@ -39,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("--rows", type=int, default=50, help="rows to print")
     sub.add_parser("reports")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]")
+    parser.add_argument("--year", type=int, help="analysis year (2010 if not given)")
     args = parser.parse_args(argv)
 
     if args.command == "reports":
@@ -47,6 +51,8 @@ def main(argv: list[str] | None = None) -> None:
 
     from skupulse.session import build_session
     spark = build_session(args.master)
+    if args.year:
+        spark.conf.set(YEAR_KEY, str(args.year))
     if args.command == "refresh":
         stages.full_refresh(spark, args.folder).show(truncate=False)
     elif args.command == "resume":

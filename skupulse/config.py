@@ -88,3 +88,10 @@ class AnalysisConfig:
 
 
 DEFAULT_CONFIG = AnalysisConfig()
+YEAR_KEY = "skupulse.analysis.year"
+
+
+def session_config(spark) -> AnalysisConfig:
+    """The settings of a session: the year in ``skupulse.analysis.year``, if set."""
+    year = spark.conf.get(YEAR_KEY, None)
+    return AnalysisConfig(analysis_year=int(year)) if year else DEFAULT_CONFIG

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skupulse.config import session_config
 from skupulse.operators import activity as activity_ops
 from skupulse.operators import approx as approx_ops
 from skupulse.operators import audit as audit_ops
@@ -186,11 +187,11 @@ def price_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
 # Monthly activity
 
 def monthly_sku_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return activity_ops.monthly_sku_sales(_table(spark, folder, "transactions"))
+    return activity_ops.monthly_sku_sales(_table(spark, folder, "transactions"), config=session_config(spark))
 
 
 def monthly_sku_sales_full(spark: SparkSession, folder: str) -> DataFrame:
-    return activity_ops.monthly_sku_sales_full(_table(spark, folder, "transactions"))
+    return activity_ops.monthly_sku_sales_full(_table(spark, folder, "transactions"), config=session_config(spark))
 
 
 def sku_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,10 +321,10 @@ def december_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Buyer retention per month: the lifecycle rules applied to customers."""
-    return churn_ops.monthly_customer_retention(_table(spark, folder, "transactions"))
+    return churn_ops.monthly_customer_retention(_table(spark, folder, "transactions"), config=session_config(spark))
 
 
 def price_tier_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose mean-price tier differs between the halves of the year."""
     t = load_tables(spark, folder)
-    return catalog_ops.price_tier_migration(_table(spark, folder, "transactions"), t.price_bands)
+    return catalog_ops.price_tier_migration(_table(spark, folder, "transactions"), t.price_bands, config=session_config(spark))

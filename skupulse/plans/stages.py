@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skupulse.config import DEFAULT_CONFIG, STATUS_OTHER, AnalysisConfig
+from skupulse.config import DEFAULT_CONFIG, STATUS_OTHER, AnalysisConfig, session_config
 from skupulse.functions.expressions import pct
 from skupulse.operators import activity as activity_ops
 from skupulse.operators import catalog as catalog_ops
@@ -63,8 +63,9 @@ class Analysis:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, store_folder: str | None = None,
-             config: AnalysisConfig = DEFAULT_CONFIG) -> "Analysis":
-        root = store_folder or store_root(spark, folder)
+             config: AnalysisConfig | None = None) -> "Analysis":
+        config = config or session_config(spark)
+        root = store_folder or store_root(spark, folder, settings=config)
         return cls(load_tables(spark, folder), TableStore(spark, root), config)
 
     def stored(self, name: str) -> DataFrame:

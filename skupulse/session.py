@@ -92,14 +92,17 @@ def export_version(spark: SparkSession, source_folder: str) -> str:
     return "\n".join(sorted(found))
 
 
-def store_root(spark: SparkSession, source_folder: str, job: str = "") -> str:
+def store_root(spark: SparkSession, source_folder: str, job: str = "", settings: object = None) -> str:
     """Where tables derived from ``source_folder`` are stored.
 
-    The folder name hashes the source path and the version of its files:
-    two inputs never share tables, reruns on the same export use the same
-    tables, and a changed export starts with none.
+    The folder name hashes the source path, the version of its files and the
+    ``settings`` of the analysis: two inputs or two analysis years never share
+    tables, reruns on the same export use the same tables, and a changed export
+    starts with none.
     """
     source = f"{STORE_LAYOUT}\n{source_folder.rstrip('/')}\n{export_version(spark, source_folder)}"
+    if settings is not None:
+        source += f"\n{settings!r}"
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     root = f"{shared_dir(spark)}/skupulse/{digest}"
     return f"{root}/{job}" if job else root

@@ -11,9 +11,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from skupulse.config import AnalysisConfig
 from skupulse.operators import activity as activity_ops
 from skupulse.operators import churn as churn_ops
 from skupulse.operators import cleaning as cleaning_ops
+from skupulse.operators import dedupe as dedupe_ops
 from skupulse.plans import exports, incremental, jobs, stages
 from skupulse.plans.stages import Analysis
 from skupulse.plans.store import TableStore
@@ -277,3 +279,32 @@ def test_backlog_keeps_a_batch_for_each_window(spark, scratch):
         window = incremental.loaded_window(a.tables.invoice_lines, after, upto)
         stored = spark.read.parquet(f"{scratch}/{nightly.name}/batch={incremental._micros(upto)}")
         assert stored.count() == cleaning_ops.clean_transactions(window, a.tables.admin_codes).count() > 0
+
+
+def test_single_windows_load_one_after_the_other(spark, scratch):
+    """The usual night: exactly one new cutoff."""
+    a = Analysis.open(spark, small_folder(), store_folder=scratch)
+    nightly = incremental.NightlyTransactions(a.store)
+    for cutoff in incremental.daily_cutoffs(dt.date(2010, 6, 1), dt.date(2010, 6, 2)):
+        assert nightly.append_each(a.tables.invoice_lines, a.tables.admin_codes, [cutoff]) == 1
+        known = incremental.loaded_window(a.tables.invoice_lines, None, cutoff)
+        expected = cleaning_ops.clean_transactions(known, a.tables.admin_codes)
+        assert Counter(normalize_rows(nightly.read().collect())) == Counter(normalize_rows(expected.collect()))
+
+
+def test_two_years_have_tables_of_their_own(spark):
+    grids = {}
+    for year in (2010, 2009):
+        a = Analysis.open(spark, small_folder(), config=AnalysisConfig(analysis_year=year))
+        grids[year] = {r.month[:4] for r in a.stored("sku_activity").select("month").distinct().collect()}
+    assert grids == {2010: {"2010"}, 2009: {"2009"}}
+
+
+def test_lines_without_a_load_time_stay(spark):
+    """Published files have no load times: nothing in them counts as resent."""
+    raw = Analysis.open(spark, small_folder()).tables.invoice_lines
+    raw = raw.withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    kept = dedupe_ops.dedupe_resent_lines(raw)
+    assert Counter(normalize_rows(kept.collect())) == Counter(normalize_rows(raw.collect()))
+    audit = dedupe_ops.duplicate_line_audit(raw).first()
+    assert (audit.resent_rows, audit.total_rows) == (0, raw.count())
