@@ -10,7 +10,8 @@ the estimate takes off.
 2. Bands of registers bring similar nodes together. Each band links its
    members to one of them, not all pairs, and links whose estimate is low go.
    In a large corpus unrelated texts meet in a band too: members unlike the
-   one they were linked to meet again, without it, in a wider band.
+   one they were linked to meet again, without it, in a wider band, and stay
+   linked in the widest.
 3. What hangs together is a family. Its full sets are compared in tasks of
    bounded size: a search through the family from node to node that looks
    only at nodes not reached yet finds its exact groups, and emits one link
@@ -61,20 +62,23 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(pairs[a:b - 1]) if b - a > 1 else words[a:b]
 
 
-def registers(shingles: np.ndarray) -> bytes:
-    """The sketch of a non-empty sorted set. The first hash in each bucket is its smallest."""
+def registers(shingles: np.ndarray) -> tuple[bytes, bytes]:
+    """The sketch of a non-empty sorted set, and eight more bits of each register's
+    hash for the band keys: short texts fill few registers, and one byte of each
+    would bring unrelated ones together. The first hash in each bucket is its smallest."""
     bucket = (shingles >> np.uint64(56)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
     filled, rest = bucket[first], (shingles[first] << np.uint64(8)) | np.uint64(255)
     exponent = np.frexp((rest >> np.uint64(11)).astype(np.float64))[1]
     zeros = np.minimum(53 - exponent, 15).astype(np.uint64)
     mantissa = (rest << (zeros + np.uint64(1))) >> np.uint64(64 - MANTISSA_BITS)
-    values = np.zeros(REGISTERS, np.uint8)
-    values[filled] = ((zeros << np.uint64(MANTISSA_BITS)) | mantissa).astype(np.uint8)
+    values = np.zeros((2, REGISTERS), np.uint8)
+    values[0, filled] = ((zeros << np.uint64(MANTISSA_BITS)) | mantissa).astype(np.uint8)
+    values[1, filled] = shingles[first].astype(np.uint8)
     if len(filled) < REGISTERS:
         empty = np.setdiff1d(np.arange(REGISTERS), filled, assume_unique=True)
-        values[empty] = values[filled[STAND_INS[np.ix_(empty, filled)].argmin(axis=1)]]
-    return values.tobytes()
+        values[:, empty] = values[:, filled[STAND_INS[np.ix_(empty, filled)].argmin(axis=1)]]
+    return values[0].tobytes(), values[1].tobytes()
 
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,11 +87,11 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shingles in shingle_sets(batch.column("text")):
             sizes.append(len(shingles))
             keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-            sketches.append(registers(shingles) if len(shingles) else None)
+            sketches.append(registers(shingles) if len(shingles) else (None, None))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
-             pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())],
-            ["doc_id", "text_key", "n_shingles", "set_key", "sketch"])
+             pa.array(keys, pa.binary()), *(pa.array([s[i] for s in sketches], pa.binary()) for i in range(2))],
+            ["doc_id", "text_key", "n_shingles", "set_key", "sketch", "more_bits"])
 
 
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +163,7 @@ def _bands(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", F.inline(F.transform(
         F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
         lambda i: F.struct(*[
-            F.xxhash64(i, F.substring(F.col("sketch"), i * BAND + 1, F.lit(width))).alias(f"band_{width}")
+            F.xxhash64(i, *[F.substring(F.col(c), i * BAND + 1, F.lit(width)) for c in ("sketch", "more_bits")]).alias(f"band_{width}")
             for width in BAND_WIDTHS]))))
 
 
@@ -173,7 +177,9 @@ def _with_heads(bands: DataFrame, key: str) -> DataFrame:
 
 
 def band_links(nodes: DataFrame) -> DataFrame:
-    """Links (a, b) between nodes that share a band and look alike."""
+    """Links (a, b) between nodes that share a band and look alike. Whatever still
+    meets in the widest bands is linked in any case, so that no node is left out:
+    full sets decide."""
     sketches = nodes.select("node", "sketch")
     kind = nodes.schema["node"].dataType.simpleString()
     bands, found = _bands(nodes), []
@@ -183,7 +189,7 @@ def band_links(nodes: DataFrame) -> DataFrame:
                  .join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
                  .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b"))
         compared = stored(pairs.mapInArrow(compare, f"a {kind}, b {kind}, alike boolean"), "band-links")
-        found.append(compared.where("alike").select("a", "b"))
+        found.append((compared if width == BAND_WIDTHS[-1] else compared.where("alike")).select("a", "b"))
         unlike = compared.where("not alike")
         if unlike.isEmpty():
             break
@@ -192,9 +198,12 @@ def band_links(nodes: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
-def families(nodes: DataFrame) -> DataFrame:
-    """node and family for every node that is similar to another one."""
-    found = stored(components(band_links(nodes)), "families")
+def families(nodes: DataFrame, percent: int) -> DataFrame:
+    """node and family for every node that is similar to another one. A set of n
+    shingles shares at most n of n + 1 with another set, so the smallest ones
+    can't reach ``percent`` and stay alone."""
+    able = nodes.where(100 * F.col("n_shingles") >= percent * (F.col("n_shingles") + 1))
+    found = stored(components(band_links(able)), "families")
     roots = found.select(F.col("root").alias("node"), F.col("root").alias("family")).distinct()
     return found.withColumnRenamed("root", "family").unionByName(roots)
 
@@ -225,14 +234,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.select("doc_id", "text", text_key().alias("text_key"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     sketched = stored(texts.mapInArrow(
-        sketch, f"doc_id {kind}, text_key long, n_shingles long, set_key binary, sketch binary"), "sketches")
+        sketch, f"doc_id {kind}, text_key long, n_shingles long, set_key binary, sketch binary, more_bits binary"), "sketches")
     nodes = stored(
         sketched.where("n_shingles > 0").groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "text_key")).alias("least"), F.first("sketch").alias("sketch"))
-        .select("set_key", "sketch", F.col("least.text_key").alias("text_key"),
+        .agg(F.min(F.struct("doc_id", "text_key")).alias("least"), F.first(F.struct("n_shingles", "sketch", "more_bits")).alias("s"))
+        .select("set_key", "s.*", F.col("least.text_key").alias("text_key"),
                 _node("least.doc_id", "least.text_key").alias("node")),
         "nodes")
-    members = stored(families(nodes), "members")
+    members = stored(families(nodes, percent), "members")
     sets = stored(
         texts.join(nodes.join(members.select("node"), "node").select("text_key", "set_key", "node"), "text_key")
         .select("node", "set_key", "text")

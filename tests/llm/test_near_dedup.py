@@ -68,6 +68,26 @@ def test_unrelated_texts_do_not_hide_near_copies(spark, monkeypatch):
     assert found.where("component_id = doc_id - 1").count() == found.count() == 100
 
 
+def test_unrelated_short_texts_cost_in_proportion(spark, monkeypatch):
+    """Texts of 2 to 20 words from one small vocabulary, and near copies of some."""
+    sent, blocks = [], near_dedup._blocks
+
+    def counted(members):
+        found = blocks(members)
+        sent.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_dedup, "_blocks", counted)
+    rng = random.Random(11)
+    for n in (1500, 6000):
+        texts = [(2 * i, " ".join(str(rng.randrange(900)) for _ in range(2 + i % 19))) for i in range(n)]
+        texts += [(i + 1, t + " more") for i, t in texts[:1000] if t.count(" ") > 8]
+        found = near_duplicates(frame(spark, texts)).where("doc_id % 2 = 1")
+        assert found.where("component_id = doc_id - 1").count() == found.count() > 0
+        copies = 2 * found.count()
+        assert sent.pop() - copies < n / 20
+
+
 def test_no_rows(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 
@@ -79,7 +99,7 @@ def test_registers_estimate_similarity():
         for _ in range(40):
             both = rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
             a, b = np.unique(both[:int(size * 0.9)]), np.unique(both[int(size * 0.1):])
-            agree = np.mean([x == y for x, y in zip(registers(a), registers(b), strict=True)])
+            agree = np.mean([x == y for x, y in zip(registers(a)[0], registers(b)[0], strict=True)])
             found.append((agree - near_dedup.CHANCE) / (1 - near_dedup.CHANCE))
         assert abs(np.mean(found) - 0.8) < 0.05
 
