@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -47,3 +48,58 @@ def misra_gries_summary(counters: int):
         yield pd.concat([out, total], ignore_index=True)
 
     return summarize
+
+
+def split_into_levels(series: np.ndarray, least: int) -> np.ndarray:
+    """Where levels begin in each row of ``series`` (a boolean per column; column 0
+    always does), at the lowest cost over the whole row.
+
+    ``best`` holds the cost and number of breaks from a column to the end. A row is
+    solved from its end, so that of equal costs the earliest next break is known.
+    """
+    series = series.astype(np.float64)
+    rows, length = series.shape
+    # Distances from a mean do not change with the row's own mean taken off first.
+    centred = series - series.mean(axis=1, keepdims=True)
+    sums, squares = (np.concatenate([np.zeros((rows, 1)), np.cumsum(v, axis=1)], axis=1)
+                     for v in (centred, centred ** 2))
+    price = np.log(length) * (np.diff(series, axis=1) ** 2).mean(axis=1) if length > 1 else np.zeros(rows)
+    best, breaks = np.full((rows, length + 1), np.inf), np.zeros((rows, length + 1), np.int64)
+    following = np.full((rows, length + 1), length)
+    for start in range(length - min(least, length), -1, -1):
+        for end in [*range(start + least, length - least + 1), length]:
+            spread = (squares[:, end] - squares[:, start]
+                      - (sums[:, end] - sums[:, start]) ** 2 / (end - start))
+            more = end < length
+            cost = spread + (best[:, end] + price if more else 0)
+            n = breaks[:, end] + 1 if more else np.zeros(rows, np.int64)
+            margin = 1e-9 * np.maximum(1, np.abs(cost))
+            known = best[:, start]
+            better = (cost < known - margin) | ((cost <= known + margin) & (n < breaks[:, start]))
+            best[better, start], breaks[better, start], following[better, start] = cost[better], n[better], end
+    begins, at = np.zeros((rows, length), bool), np.zeros(rows, np.int64)
+    while (open_rows := np.flatnonzero(at < length)).size:
+        begins[open_rows, at[open_rows]] = True
+        at[open_rows] = following[open_rows, at[open_rows]]
+    return begins
+
+
+def find_breaks(least: int):
+    """A ``mapInPandas`` function: from ``sku`` and its weekly ``lines``, one row for
+    each week that begins a new level, with the means before and after."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            series = np.stack(batch["lines"].to_list())
+            found = {"sku": [], "week": [], "level_before": [], "level_after": []}
+            for sku, lines, begins in zip(batch["sku"], series, split_into_levels(series, least)):
+                starts = np.flatnonzero(begins)
+                means = np.add.reduceat(lines, starts) / np.diff(np.r_[starts, len(lines)])
+                for i in range(1, len(starts)):
+                    for column, value in zip(found, (sku, starts[i], means[i - 1], means[i])):
+                        found[column].append(value)
+            yield pd.DataFrame(found)
+
+    return run

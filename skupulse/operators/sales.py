@@ -8,7 +8,7 @@ concentrating raw lines in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skupulse.config import DEFAULT_CONFIG, AnalysisConfig
@@ -202,6 +202,67 @@ def returns_matched_to_sales(raw: DataFrame, admin_codes: DataFrame,
         "units_bought_to_date", "units_returned_to_date")
 
 
+def price_periods(transactions: DataFrame) -> DataFrame:
+    """sku, price_since, price_until and paid_price: the most frequent price of each
+    sale day (the lower of two equally frequent ones), in force until the day before
+    the product's next sale day. The last period has no end."""
+    prices = (transactions.where(F.col("order_date").isNotNull())
+              .groupBy("sku", "order_date", "unit_price").agg(F.count(F.lit(1)).alias("n")))
+    days = prices.groupBy("sku", F.col("order_date").alias("price_since")).agg(
+        F.min(F.struct((-F.col("n")).alias("rank"), "unit_price"))["unit_price"].alias("paid_price"))
+    following = F.lead("price_since").over(Window.partitionBy("sku").orderBy("price_since"))
+    return days.select("sku", "price_since", F.date_sub(following, 1).alias("price_until"), "paid_price")
+
+
+def returns_at_paid_price(raw: DataFrame, admin_codes: DataFrame, transactions: DataFrame,
+                          config: AnalysisConfig = DEFAULT_CONFIG, bucket_days: int = 32) -> DataFrame:
+    """Every dated return line at the price customers were paying on its day,
+    whatever price it was booked at; no price before the product's first sale.
+
+    Periods are cut into buckets of ``bucket_days`` days, so a return meets only the
+    few periods of its product that touch its bucket. A product's returns are
+    never gathered in one task: returns are joined, not windowed.
+    """
+    returns = _sales_and_returns(raw, admin_codes, config).where("is_return").select(
+        "invoice", normalize_sku(F.col("stock_code")).alias("sku"), F.col("customer_id").cast("string"),
+        normalize_order_date(F.col("invoice_date")).alias("return_date"),
+        (-F.col("quantity")).alias("units_returned")).where(F.col("return_date").isNotNull())
+
+    def bucket(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / bucket_days)
+
+    last = F.greatest(returns.agg(F.max("return_date")).scalar(), F.col("price_since"))
+    periods = price_periods(transactions).withColumn("price_until", F.coalesce("price_until", last)).withColumn(
+        "bucket", F.explode(F.sequence(bucket(F.col("price_since")), bucket(F.col("price_until")))))
+    found = returns.withColumn("bucket", bucket(F.col("return_date"))).alias("r").join(
+        periods.alias("p"), (F.col("r.sku") == F.col("p.sku")) & (F.col("r.bucket") == F.col("p.bucket"))
+        & F.col("return_date").between(F.col("price_since"), F.col("price_until")), "left")
+    return found.select(
+        "invoice", "r.sku", "customer_id", "return_date", "units_returned", "price_since", "paid_price",
+        F.round(F.col("units_returned") * F.col("paid_price"), 2).cast(MONEY_TYPE).alias("return_value"))
+
+
+def sales_cube(transactions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Lines, revenue and distinct customers for every combination of price tier,
+    country and month, with all subtotals.
+
+    ``by_tier``, ``by_country`` and ``by_month`` are 1 where a row stands for one value
+    of that column and 0 where it covers all. Lines are added up per product and
+    customer before the tiers are joined and the eight levels are formed.
+    """
+    sums = transactions.groupBy(
+        "sku", "customer_id", "country", month_label(F.col("order_date")).alias("order_month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("line_revenue").alias("revenue"))
+    buyers = sums.join(catalog.select("sku", "price_tier"), "sku").groupBy(
+        "price_tier", "country", "order_month", "customer_id").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+    levels = {"by_tier": "price_tier", "by_country": "country", "by_month": "order_month"}
+    return buyers.cube(*levels.values()).agg(
+        *[(1 - F.grouping(c)).cast("int").alias(name) for name, c in levels.items()],
+        F.sum("lines").cast("bigint").alias("lines"), F.sum("revenue").cast(MONEY_TYPE).alias("revenue"),
+        F.count_distinct("customer_id").alias("customers"))
+
+
 def sku_returns_netting(raw: DataFrame, admin_codes: DataFrame,
                         config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Units sold against units returned per product, treating returns as

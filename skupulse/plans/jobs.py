@@ -19,10 +19,14 @@ from skupulse.operators import audit as audit_ops
 from skupulse.operators import catalog as catalog_ops
 from skupulse.operators import churn as churn_ops
 from skupulse.operators import cleaning as cleaning_ops
+from skupulse.operators import demand as demand_ops
 from skupulse.operators import lifecycle as lifecycle_ops
+from skupulse.operators import lineage as lineage_ops
 from skupulse.operators import models as model_ops
+from skupulse.operators import reach as reach_ops
 from skupulse.operators import risk as risk_ops
 from skupulse.operators import sales as sales_ops
+from skupulse.operators import sequences as sequence_ops
 from skupulse import sources
 from skupulse.plans.stages import Analysis
 from skupulse.sources import load_tables
@@ -150,6 +154,36 @@ def returns_matched_to_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales_ops.returns_matched_to_sales(t.invoice_lines, t.admin_codes)
 
 
+def returns_at_paid_price(spark: SparkSession, folder: str) -> DataFrame:
+    a = Analysis.open(spark, folder)
+    return sales_ops.returns_at_paid_price(
+        a.tables.invoice_lines, a.tables.admin_codes, a.stored("transactions"), a.config)
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_ops.sales_cube(_table(spark, folder, "transactions"), _table(spark, folder, "sku_catalog"))
+
+
+def customers_in_any_range(spark: SparkSession, folder: str,
+                           pairs: list[tuple[reach_ops.Range, reach_ops.Range]] | None = None) -> DataFrame:
+    """Buyers of pairs of date ranges (default: every two months of the year), from
+    one stored summary per day. The sales are read only to build the summaries."""
+    a = Analysis.open(spark, folder)
+    if not a.store.exists("daily_buyers"):
+        a.store.write("daily_buyers", reach_ops.daily_buyers(a.stored("transactions")))
+    if pairs is None:
+        pairs = reach_ops.month_pairs(a.config.analysis_year)
+    return reach_ops.customers_in_ranges(a.store.read("daily_buyers"), pairs)
+
+
+def sku_demand_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return demand_ops.sku_demand_breaks(_table(spark, folder, "transactions"))
+
+
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    return sequence_ops.purchase_sequences(_table(spark, folder, "transactions"))
+
+
 def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Products often on the same invoice. The invoices' products are stored
     first, as the report reads them several times."""
@@ -229,6 +263,15 @@ def churn_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
     return churn_ops.churn_by_price_tier(_table(spark, folder, "sku_churn"), _table(spark, folder, "sku_catalog"))
 
 
+def product_lineage_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn with recoded products followed from code to code."""
+    a = Analysis.open(spark, folder)
+    catalog = a.stored("sku_catalog")
+    links = catalog_ops.likely_duplicate_skus(catalog).where("gap_days > 0")
+    products = lineage_ops.lasting_products(links, a.store.write)
+    return lineage_ops.product_lineage_churn(a.stored("sku_activity"), catalog, products, a.config)
+
+
 def status_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle_ops.status_transition_matrix(_table(spark, folder, "sku_churn"))
 
