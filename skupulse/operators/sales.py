@@ -202,6 +202,22 @@ def returns_matched_to_sales(raw: DataFrame, admin_codes: DataFrame,
         "units_bought_to_date", "units_returned_to_date")
 
 
+def return_lines(raw: DataFrame, admin_codes: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Dated return lines of products and known customers, with positive units."""
+    return _sales_and_returns(raw, admin_codes, config).where("is_return").select(
+        "invoice", normalize_sku(F.col("stock_code")).alias("sku"), F.col("customer_id").cast("string"),
+        normalize_order_date(F.col("invoice_date")).alias("return_date"),
+        (-F.col("quantity")).alias("units_returned"), "loaded_at").where(F.col("return_date").isNotNull())
+
+
+def dated_units(raw: DataFrame, admin_codes: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """customer_id, day and ``over``: units returned (positive) or bought (negative),
+    for every dated sale and return line of a product."""
+    return _sales_and_returns(raw, admin_codes, config).select(
+        F.col("customer_id").cast("string"), normalize_order_date(F.col("invoice_date")).alias("day"),
+        (-F.col("quantity")).alias("over")).where(F.col("day").isNotNull())
+
+
 def price_periods(transactions: DataFrame) -> DataFrame:
     """sku, price_since, price_until and paid_price: the most frequent price of each
     sale day (the lower of two equally frequent ones), in force until the day before
@@ -223,10 +239,7 @@ def returns_at_paid_price(raw: DataFrame, admin_codes: DataFrame, transactions:
     few periods of its product that touch its bucket. A product's returns are
     never gathered in one task: returns are joined, not windowed.
     """
-    returns = _sales_and_returns(raw, admin_codes, config).where("is_return").select(
-        "invoice", normalize_sku(F.col("stock_code")).alias("sku"), F.col("customer_id").cast("string"),
-        normalize_order_date(F.col("invoice_date")).alias("return_date"),
-        (-F.col("quantity")).alias("units_returned")).where(F.col("return_date").isNotNull())
+    returns = return_lines(raw, admin_codes, config)
 
     def bucket(day: Column) -> Column:
         return F.floor(F.unix_date(day) / bucket_days)

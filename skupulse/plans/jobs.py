@@ -181,7 +181,8 @@ def sku_demand_breaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    return sequence_ops.purchase_sequences(_table(spark, folder, "transactions"))
+    a = Analysis.open(spark, folder)
+    return sequence_ops.purchase_sequences(a.stored("transactions"), a.store.write)
 
 
 def bought_together(spark: SparkSession, folder: str) -> DataFrame:

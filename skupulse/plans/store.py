@@ -8,6 +8,10 @@ resolves the newest marker to a complete slot: a write that dies half
 way leaves the previous version readable. Markers are created, never
 rewritten, which is atomic on HDFS, object stores and local disks alike.
 
+A table that ``upsert`` keeps is cut into parts, by a hash of its first key or
+as its caller says (by month, say). Each part has two slots and markers of its own (``_parts``), so an update rewrites only
+the parts it touches.
+
 File-system calls go through Hadoop's ``FileSystem`` so the same code
 works on any path Spark can write.
 """
@@ -16,11 +20,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SLOTS = ("slot-a", "slot-b")
+PARTS = 16
 
 
 class _FS:
@@ -77,7 +84,7 @@ class TableStore:
         return max(markers) if markers else None
 
     def exists(self, name: str) -> bool:
-        return self._live(name) is not None
+        return self._live(name) is not None or bool(self._live_parts(name))
 
     def location(self, name: str) -> str:
         live = self._live(name)
@@ -89,6 +96,9 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
+        parts = self._live_parts(name)
+        if parts:
+            return reader.parquet(*self._part_paths(name, parts))
         return reader.parquet(self.location(name))
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
@@ -109,6 +119,45 @@ class TableStore:
             raise RuntimeError(f"table {name!r} was replaced concurrently")
         return self.read(name, df.schema)
 
+    def _live_parts(self, name: str) -> dict[int, int]:
+        """The newest version of each part of a table that ``upsert`` keeps."""
+        found: dict[int, int] = {}
+        for marker in self._fs.names(f"{self._table_dir(name)}/_parts"):
+            part, version = map(int, marker.split("-"))
+            found[part] = max(version, found.get(part, 0))
+        return found
+
+    def _part_paths(self, name: str, parts: dict[int, int]) -> list[str]:
+        return [f"{self._table_dir(name)}/{_SLOTS[version % 2]}/_part={part}" for part, version in sorted(parts.items())]
+
+    def upsert(self, name: str, updates: DataFrame, keys: list[str], part: Column | None = None) -> None:
+        """Replace the stored rows of ``updates``' keys with ``updates``, rewriting only
+        the parts that hold them. NULL keys equal each other. ``part`` is a whole
+        number that follows from the keys. ``updates`` is read several times: persist it.
+
+        Every part is replaced atomically. An upsert that stopped between parts may
+        simply be called again.
+        """
+        part = (F.pmod(F.xxhash64(keys[0]), F.lit(PARTS)) if part is None else part).cast("int")
+        new, live = updates.withColumn("_part", part), self._live_parts(name)
+        touched = [r._part for r in new.select("_part").distinct().collect()]
+        for slot in (0, 1):
+            into = {p: live.get(p, 0) + 1 for p in touched if (live.get(p, 0) + 1) % 2 == slot}
+            if not into:
+                continue
+            rows = new.where(F.col("_part").isin(list(into)))
+            known = {p: live[p] for p in into if p in live}
+            if known:
+                current = self.spark.read.schema(updates.schema).parquet(*self._part_paths(name, known))
+                replaced = updates.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+                same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+                rows = current.join(replaced, same, "left_anti").withColumn("_part", part).unionByName(rows)
+            (rows.repartition("_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("_part").parquet(f"{self._table_dir(name)}/{_SLOTS[slot]}"))
+            self._fs.mkdirs(f"{self._table_dir(name)}/_parts")
+            for p, version in into.items():
+                self._fs.touch(f"{self._table_dir(name)}/_parts/{p}-{version}")
+
     # Stage log
 
     def new_run(self, job: str) -> str:

@@ -128,7 +128,7 @@ def test_purchase_orders(spark):
     rows += [("5", "A", dt.date(2010, 1, 1)), ("5", "B", None), *rows]
     lines = spark.createDataFrame(rows, "customer_id string, sku string, order_date date")
     found = {"".join(r.products): (r.customers, r.customers_pct, r.follow_pct)
-             for r in sequences.purchase_sequences(lines, one_in=5).collect()}
+             for r in sequences.purchase_sequences(lines, lambda name, df: df, one_in=5).collect()}
     assert found == {"AB": (2, 40.0, 40.0), "BA": (1, 20.0, pytest.approx(100 / 3)), "AC": (1, 20.0, 20.0),
                      "BC": (1, 20.0, pytest.approx(100 / 3)), "ABC": (1, 20.0, 50.0)}
 
