@@ -230,10 +230,12 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return table_counts(a)
 
 
-def refresh_published_csv(spark: SparkSession, csv_folder: str, lookup_folder: str) -> DataFrame:
+def refresh_published_csv(spark: SparkSession, csv_folder: str, lookup_folder: str,
+                          multiline: bool = True) -> DataFrame:
     """The five tables from the dataset's published CSV files; per table its
-    rows and summed revenue. ``lookup_folder`` holds the two lookup tables."""
-    tables = Tables(load_published_csv(spark, csv_folder),
+    rows and summed revenue. ``lookup_folder`` holds the two lookup tables;
+    ``multiline=False`` reads files without line breaks in fields faster."""
+    tables = Tables(load_published_csv(spark, csv_folder, multiline),
                     load_admin_codes(spark, f"{lookup_folder}/admin_codes.parquet"),
                     load_price_bands(spark, f"{lookup_folder}/price_bands.parquet"))
     a = Analysis(tables, TableStore(spark, store_root(spark, csv_folder, "published")))

@@ -107,15 +107,16 @@ PUBLISHED_COLUMNS = {
 }
 
 
-def load_published_csv(spark: SparkSession, path: str) -> DataFrame:
+def load_published_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The dataset in its published CSV form as invoice lines without a load time.
 
     Columns are found by the names in the header. Text is kept as it is,
     line breaks included; an empty field is NULL. Whole numbers may end in
     ``.0``. A file that lacks a column is refused, and so is a folder whose
-    files order their columns differently.
+    files order their columns differently. Without line breaks inside fields,
+    ``multiline=False`` lets many tasks read one file.
     """
-    text = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    text = (spark.read.option("header", True).option("multiLine", multiline).option("escape", '"')
             .option("enforceSchema", False).option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     missing = [name for name in PUBLISHED_COLUMNS if name not in text.columns]
