@@ -20,10 +20,12 @@ from skupulse.operators import catalog as catalog_ops
 from skupulse.operators import churn as churn_ops
 from skupulse.operators import cleaning as cleaning_ops
 from skupulse.operators import demand as demand_ops
+from skupulse.operators import exits as exit_ops
 from skupulse.operators import lifecycle as lifecycle_ops
 from skupulse.operators import lineage as lineage_ops
 from skupulse.operators import models as model_ops
 from skupulse.operators import reach as reach_ops
+from skupulse.operators import revisions as revision_ops
 from skupulse.operators import risk as risk_ops
 from skupulse.operators import sales as sales_ops
 from skupulse.operators import sequences as sequence_ops
@@ -176,6 +178,10 @@ def customers_in_any_range(spark: SparkSession, folder: str,
     return reach_ops.customers_in_ranges(a.store.read("daily_buyers"), pairs)
 
 
+def buyers_after_product_exit(spark: SparkSession, folder: str) -> DataFrame:
+    return exit_ops.buyers_after_product_exit(_table(spark, folder, "transactions"))
+
+
 def sku_demand_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return demand_ops.sku_demand_breaks(_table(spark, folder, "transactions"))
 
@@ -260,6 +266,12 @@ def monthly_retention(spark: SparkSession, folder: str) -> DataFrame:
     return churn_ops.monthly_retention(_table(spark, folder, "sku_churn"))
 
 
+def retention_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention as published at each month's close, beside today's rate."""
+    t = load_tables(spark, folder)
+    return revision_ops.retention_revisions(t.invoice_lines, t.admin_codes, session_config(spark))
+
+
 def churn_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
     return churn_ops.churn_by_price_tier(_table(spark, folder, "sku_churn"), _table(spark, folder, "sku_catalog"))
 
