@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +17,38 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+# Folders that ``stored`` wrote in the current ``intermediate_tables`` block.
+_intermediate: ContextVar[list[str] | None] = ContextVar("intermediate", default=None)
+
+
+def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """``df`` written as Parquet to a new folder under the session's shared
     folder and read back: later jobs start from the files, so neither a
-    lost executor nor a second use repeats the work."""
+    lost executor nor a second use repeats the work. ``keep`` lets the table
+    outlive an ``intermediate_tables`` block."""
     target = f"{shared_dir(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
+    made = _intermediate.get()
+    if made is not None and not keep:
+        made.append(target)
     df.write.parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that operators store within the block when it ends. Store
+    the result with ``keep`` before that: it may read them until it is written."""
+    made: list[str] = []
+    outer = _intermediate.set(made)
+    try:
+        yield
+    finally:
+        _intermediate.reset(outer)
+        path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for target in map(path_class, made):
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def text_key() -> Column:
     """A hash that, with doc_id, tells one row's text from others."""
     return F.xxhash64("doc_id", "text")
