@@ -18,7 +18,7 @@ from skupulse.llm.decontaminate import benchmark_hits
 from skupulse.llm.exact_dedup import exact_duplicates
 from skupulse.llm.near_dedup import near_duplicates
 from skupulse.llm.quality import accepted, train
-from skupulse.llm.tables import documents, kept_rows, stored
+from skupulse.llm.tables import documents, intermediate_tables, kept_rows, stored
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,8 +58,9 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of ``folder``; each result is stored
-    before the next stage reads it."""
+    before the next stage reads it, and what the stage stored on the way is removed."""
     docs = documents(spark, folder)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        with intermediate_tables(spark):
+            docs = stored(stage(spark, docs, folder), name.replace(" ", "-"), keep=True)
     return docs

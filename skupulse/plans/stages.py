@@ -38,7 +38,7 @@ from skupulse.schemas import (
     SKU_CHURN_DDL,
     TRANSACTIONS_DDL,
 )
-from skupulse.session import store_root
+from skupulse.session import export_version, store_root
 from skupulse.sources import Tables, load_tables
 from skupulse.sources.files import load_admin_codes, load_price_bands, load_published_csv
 
@@ -223,10 +223,33 @@ def refresh(a: Analysis, run_id: str | None = None) -> tuple[str, int]:
     return run_id, ran
 
 
+class RefreshLog:
+    """Which of the shared folder's stores hold finished tables of an export, in order.
+    The log stays when the export changes or goes."""
+
+    def __init__(self, spark: SparkSession, folder: str, config: AnalysisConfig):
+        self.spark = spark
+        self.log = TableStore(spark, store_root(spark, folder, "refreshes", config, any_version=True))
+
+    def add(self, a: Analysis) -> None:
+        stores = self.log.names("finished")
+        place = a.store.root.rpartition("/")[2]
+        if not stores or max(stores).partition("-")[2] != place:
+            self.log.mkdirs("finished")
+            self.log.touch(f"finished/{len(stores):012d}-{place}")
+
+    def latest(self) -> TableStore:
+        stores = self.log.names("finished")
+        if not stores:
+            raise FileNotFoundError("the export is gone and no finished refresh of it is stored")
+        return TableStore(self.spark, f"{self.log.root.rsplit('/', 2)[0]}/{max(stores).partition('-')[2]}")
+
+
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """All four stages in order; one row count per stored table."""
     a = Analysis.open(spark, folder)
     refresh(a)
+    RefreshLog(spark, folder, a.config).add(a)
     return table_counts(a)
 
 
@@ -268,14 +291,24 @@ def restart_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Resume an interrupted refresh; table counts plus the stages rerun."""
     a = Analysis.open(spark, folder)
     ran = resume_refresh(a)
+    RefreshLog(spark, folder, a.config).add(a)
     return table_counts(a).withColumn("stages_rerun", F.lit(ran).cast("int"))
 
 
 def dashboard_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Store every figure of the headline reports as a row of its own, from
-    the stored tables alone; return the stored rows."""
-    a = Analysis.open(spark, folder)
-    churn, risk, catalog = (a.stored(n) for n in ("sku_churn", "at_risk_skus", "sku_catalog"))
+    the stored tables alone; return the stored rows.
+
+    While the raw log is there, its tables are built first if they are missing. Once it
+    is gone, the tables of its latest refresh go on serving."""
+    log = RefreshLog(spark, folder, session_config(spark))
+    if "invoice_lines" in export_version(spark, folder):
+        a = Analysis.open(spark, folder)
+        for name in TABLE_ORDER:
+            a.stored(name)
+        log.add(a)
+    store = log.latest()
+    churn, risk, catalog = (store.read(n, TABLE_SCHEMAS[n]) for n in ("sku_churn", "at_risk_skus", "sku_catalog"))
     reports = {
         "monthly_retention": churn_ops.monthly_retention(churn),
         "status_distribution": churn_ops.status_distribution(churn),
@@ -289,7 +322,7 @@ def dashboard_metrics(spark: SparkSession, folder: str) -> DataFrame:
         figures.append(report.select(key, *[F.col(m).cast("double").alias(m) for m in metrics])
                        .unpivot([key], metrics, "metric", "value")
                        .select(F.lit(name).alias("report"), F.col(key).alias("item"), "metric", "value"))
-    return a.store.write("dashboard_metrics", reduce(DataFrame.unionByName, figures))
+    return store.write("dashboard_metrics", reduce(DataFrame.unionByName, figures))
 
 
 def store_quarantine(a: Analysis) -> DataFrame:

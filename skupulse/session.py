@@ -92,15 +92,18 @@ def export_version(spark: SparkSession, source_folder: str) -> str:
     return "\n".join(sorted(found))
 
 
-def store_root(spark: SparkSession, source_folder: str, job: str = "", settings: object = None) -> str:
+def store_root(spark: SparkSession, source_folder: str, job: str = "", settings: object = None,
+               any_version: bool = False) -> str:
     """Where tables derived from ``source_folder`` are stored.
 
     The folder name hashes the source path, the version of its files and the
     ``settings`` of the analysis: two inputs or two analysis years never share
     tables, reruns on the same export use the same tables, and a changed export
-    starts with none.
+    starts with none. ``any_version`` leaves the files' version out, for what must
+    outlive a change.
     """
-    source = f"{STORE_LAYOUT}\n{source_folder.rstrip('/')}\n{export_version(spark, source_folder)}"
+    version = "" if any_version else export_version(spark, source_folder)
+    source = f"{STORE_LAYOUT}\n{source_folder.rstrip('/')}\n{version}"
     if settings is not None:
         source += f"\n{settings!r}"
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]

@@ -8,6 +8,7 @@ import pytest
 
 from skupulse.operators import audit, catalog, dedupe, sales
 from skupulse.plans import jobs, stages
+from skupulse.sources import load_tables
 from tests.conftest import data_dir
 from tests.test_fixtures import LOADED, admin, raw_frame  # the fixture ``admin`` is used below
 
@@ -81,3 +82,21 @@ def test_dashboard_holds_every_figure_of_its_reports(spark):
             key, *metrics = row.asDict()
             expected |= {(name, row[key], m): None if row[m] is None else float(row[m]) for m in metrics}
     assert found == expected
+
+
+def test_dashboard_outlives_the_raw_log(spark, tmp_path):
+    """The log changes, is refreshed, changes again and goes: the figures are those of
+    the latest refresh."""
+    raw, admin, bands = load_tables(spark, f"{data_dir()}/sf0.001")
+    folder = tmp_path / "export"
+    admin.write.parquet(f"{folder}/admin_codes.parquet")
+    bands.write.parquet(f"{folder}/price_bands.parquet")
+    with pytest.raises(FileNotFoundError):
+        stages.dashboard_metrics(spark, str(folder))
+    figures = []
+    for share in (0.3, 0.6):
+        raw.sample(share, seed=1).write.mode("overwrite").parquet(f"{folder}/invoice_lines.parquet")
+        stages.full_refresh(spark, str(folder)).collect()
+        figures.append(sorted(stages.dashboard_metrics(spark, str(folder)).collect(), key=str))
+    (folder / "invoice_lines.parquet").rename(tmp_path / "archived")
+    assert sorted(stages.dashboard_metrics(spark, str(folder)).collect(), key=str) == figures[1] != figures[0]
