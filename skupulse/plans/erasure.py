@@ -16,9 +16,15 @@ TABLES = (*TABLE_ORDER, "quarantine")
 LINE_TABLES = ("transactions", "quarantine")
 
 
+def _other_customer_tables(a: Analysis) -> list[str]:
+    """Further tables of the store with rows of single customers, such as the lines by month."""
+    return [name for name in a.store.tables() if name not in TABLES and "customer_id" in a.store.read(name).columns]
+
+
 def erase(a: Analysis, customers: Sequence[int]) -> DataFrame:
     """Remove the customers' lines from the stored tables of ``a`` and restate
-    every figure that included them; rows per table before and after.
+    every figure that included them; rows of the six tables before and after. Any
+    other table that ``a.store`` replaces as a whole loses the customers' rows too.
 
     The store keeps a table's last version beside the live one, so each
     table is written twice: afterwards neither holds the customers. Every
@@ -27,14 +33,15 @@ def erase(a: Analysis, customers: Sequence[int]) -> DataFrame:
     """
     before = {r.table_name: r.row_count for r in stages.table_counts(a, TABLES).collect()}
     listed = F.col("customer_id").cast("string").isin([str(c) for c in customers])
-    for name in LINE_TABLES:
-        a.store.write(name, a.stored(name).where(~F.coalesce(listed, F.lit(False))))
+    others = _other_customer_tables(a)
+    for name in (*LINE_TABLES, *others):
+        a.store.write(name, a.stored(name).where(~F.coalesce(listed, F.lit(False))), a.store.partition_columns(name))
     stages.store_catalog(a)
     stages.run_activity(a)
     stages.run_churn(a)
     stages.run_risk(a)
-    for name in TABLES:
-        a.store.write(name, a.stored(name))
+    for name in (*TABLES, *others):
+        a.store.write(name, a.stored(name), a.store.partition_columns(name))
     rows_before = F.create_map(*[F.lit(v) for pair in before.items() for v in pair])
     return stages.table_counts(a, TABLES).select(
         "table_name", rows_before[F.col("table_name")].cast("bigint").alias("rows_before"),

@@ -86,6 +86,14 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self._live(name) is not None or bool(self._live_parts(name))
 
+    def tables(self) -> list[str]:
+        """The tables that ``write`` stored."""
+        return sorted(name for name in self._fs.names(self.root) if self._live(name))
+
+    def partition_columns(self, name: str) -> list[str]:
+        """The column that a table's folders are named for, if it has such folders."""
+        return sorted({f.partition("=")[0] for f in self._fs.names(self.location(name)) if "=" in f})
+
     def location(self, name: str) -> str:
         live = self._live(name)
         if live is None:

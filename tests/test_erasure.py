@@ -39,12 +39,18 @@ def test_tables_equal_an_export_without_the_customers(spark, scratch, example):
     a = Analysis.open(spark, folder, scratch)
     stages.refresh(a)
     stages.store_quarantine(a)
+    a.store.write("raw_lines", a.tables.invoice_lines)
+    a.store.write("by_country", a.stored("transactions"), partition_by=["country"])
     before = {name: a.stored(name).count() for name in erasure.TABLES}
     report = {r.table_name: (r.rows_before, r.rows_after) for r in erasure.erase(a, customers).collect()}
     assert contents(a) == expected
     assert report == {name: (before[name], expected[name].total()) for name in erasure.TABLES}
     assert report["transactions"][0] > report["transactions"][1]
-    for table in erasure.LINE_TABLES:
+    assert a.stored("by_country").count() == expected["transactions"].total()
+    assert a.store.partition_columns("by_country") == ["country"]
+    assert a.stored("raw_lines").where("customer_id is null").count() == a.tables.invoice_lines.where(
+        "customer_id is null").count()
+    for table in (*erasure.LINE_TABLES, "raw_lines", "by_country"):
         for slot in ("slot-a", "slot-b"):
             kept = spark.read.parquet(f"{scratch}/{table}/{slot}")
             assert kept.where(F.col("customer_id").cast("long").isin(customers)).isEmpty()
