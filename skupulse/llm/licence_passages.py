@@ -46,16 +46,24 @@ class PassageFinder:
         self.ratio = threshold / (2 - threshold)
         self.licences = sorted({(name, frozenset(Counter(word_pairs(text)).items())) for name, text in licences},
                                key=lambda licence: (licence[0], len(licence[1])))
-        self.known = {pair for _, pairs in self.licences for pair, _ in pairs}
+        self.sizes = [sum(n for _, n in pairs) for _, pairs in self.licences]
+        # For each pair, the licences that hold it and how often.
+        self.holders: dict[tuple[str, str], list[tuple[int, int]]] = {}
+        for k, (_, pairs) in enumerate(self.licences):
+            for pair, n in pairs:
+                self.holders.setdefault(pair, []).append((k, n))
 
     def find(self, text: str) -> list[dict]:
         """The heaviest passage, then the heaviest that shares no line with those
         before, until none is left; in text order."""
         words = list(WORD.finditer(text))
         pairs = list(pairwise(w.group().lower() for w in words))
-        held = Counter(pair for pair in pairs if pair in self.known)
-        likely = [(name, dict(counts)) for name, counts in self.licences if counts and sum(
-            min(n, held[pair]) for pair, n in counts) >= self.ratio * sum(n for _, n in counts) - 1e-6]
+        shared = [0] * len(self.licences)
+        for pair, n in Counter(pair for pair in pairs if pair in self.holders).items():
+            for k, most in self.holders[pair]:
+                shared[k] += min(n, most)
+        likely = [(name, dict(counts)) for (name, counts), found, size in zip(self.licences, shared, self.sizes, strict=True)
+                  if found and found >= self.ratio * size - 1e-6]
         if not likely:
             return []
         # Line k of those with words has the words from first[k] up to first[k + 1].
