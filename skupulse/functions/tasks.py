@@ -7,8 +7,10 @@ the package: only the standard library, numpy and pandas.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -17,6 +19,27 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def shared_word_groups(words: list[str], threshold: float, most: int = 64) -> list[tuple[int, int, bool, str]]:
+    """Groups of words by which a set of words, rarest first, meets every set that shares
+    ``threshold`` of the words of both: the sizes of the smaller and the larger set, whether
+    this is the smaller, and the group.
+
+    Sets of ``a`` and ``b`` words must have some ``needed`` words in common. So of the
+    rarest ``a - needed + k`` and ``b - needed + k`` at least ``k`` are common, for any
+    ``k``: the largest with at most ``most`` groups, as larger groups are in fewer sets.
+    """
+    size, found = len(words), []
+    # The margins keep a product like 0.55 * 100 from being rounded the wrong way.
+    for other in range(math.ceil(size * threshold - 1e-9), math.floor(size / threshold + 1e-9) + 1):
+        small, large = min(size, other), max(size, other)
+        needed = max(1, math.ceil((small + large) * threshold / (1 + threshold) - 1e-9))
+        k = next((k for k in range(needed, 1, -1) if math.comb(large - needed + k, k) <= most), 1)
+        groups = [" ".join(group) for group in combinations(words[:size - needed + k], k)]
+        found += [(small, large, is_small, group) for is_small in (True, False)
+                  if size == (small if is_small else large) for group in groups]
+    return found
+
+
 def misra_gries_shrink(counts: pd.Series, counters: int) -> pd.Series:
     """Reduce item counts to at most ``counters`` positive counters by
     subtracting the ``counters + 1``-th largest count."""

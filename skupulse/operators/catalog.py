@@ -11,6 +11,7 @@ count, so tiers and rounding never depend on floating point.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from skupulse.config import DEFAULT_CONFIG, AnalysisConfig
 from skupulse.functions.expressions import pct
 from skupulse.functions.lookups import price_tier_column, with_price_bands
+from skupulse.functions.tasks import shared_word_groups
 from skupulse.schemas import MONEY_TYPE
 
 CATALOG_COLUMNS = [
@@ -192,30 +194,23 @@ def _similar_word_sets(names: DataFrame, threshold: float) -> DataFrame:
     """Pairs of word sets (each with itself too) that share ``threshold`` of
     their words.
 
-    Two such sets have a word in common among the rarest few of each, so
-    only these are joined, to sets of a size that can still be similar. A
-    pair counts where the first of its common rare words meets.
+    Two such sets have several words in common among the rarest of each, so
+    sets are joined on groups of words (``shared_word_groups``): single words
+    are in too many names of a large catalog.
     """
-    size = F.size("ranked")
-    # The margin keeps a product like 0.55 * 100 from being rounded up.
-    needed = F.ceil(size * threshold - 1e-9).cast("int")
-    rare = _words_by_rarity(names).select(
-        "words", size.alias("size"), F.slice("ranked", F.lit(1), size - needed + 1).alias("rare"))
-    largest = F.floor(F.col("size") / threshold + 1e-9).cast("int")
-    small = rare.select(
-        F.col("words").alias("words_a"), F.col("size").alias("size_a"), F.col("rare").alias("rare_a"),
-        F.explode(F.sequence("size", largest)).alias("size_b"),
-    ).withColumn("shared", F.explode("rare_a"))
-    large = rare.select(
-        F.col("words").alias("words_b"), F.col("size").alias("size_b"), F.col("rare").alias("rare_b"),
-        F.explode("rare").alias("shared"))
+    groups = F.udf(partial(shared_word_groups, threshold=threshold),
+                   "array<struct<size_a int, size_b int, is_small boolean, shared string>>")
+    each = _words_by_rarity(names).select("words", F.explode(groups("ranked.word")).alias("g")).select("words", "g.*")
+    small = each.where("is_small").select("size_a", "size_b", "shared", F.col("words").alias("words_a"))
+    large = each.where("NOT is_small").select("size_a", "size_b", "shared", F.col("words").alias("words_b"))
     common = F.size(F.array_intersect("words_a", "words_b"))
-    return (small.join(large, ["shared", "size_b"])
+    return (small.join(large, ["size_a", "size_b", "shared"])
             .where((F.col("size_a") < F.col("size_b")) | (F.col("words_a") <= F.col("words_b")))
-            .where(F.array_intersect("rare_a", "rare_b")[0] == F.col("shared"))
             .select("words_a", "words_b",
                     (common / (F.col("size_a") + F.col("size_b") - common)).alias("similarity"))
-            .where(F.col("similarity") >= threshold))
+            .where(F.col("similarity") >= threshold)
+            # A pair meets in every group of words that both have.
+            .distinct())
 
 
 def likely_duplicate_skus(catalog: DataFrame, threshold: float = 0.75) -> DataFrame:

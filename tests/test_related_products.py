@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from skupulse.functions.tasks import shared_word_groups
 from skupulse.operators import catalog, sales
 from skupulse.streaming import export_stream
 
@@ -53,6 +54,15 @@ def test_similar_names_against_all_pairs(spark, threshold):
     assert {(r.sku_a, r.sku_b) for r in found} == expected
 
 
+def test_names_of_common_words_meet_few_others():
+    """All names are of the same twelve words, so every word is in a third of them."""
+    names = list(combinations("abcdefghijkl", 4))
+    held = [set(shared_word_groups(list(n), 0.75)) for n in names]
+    meetings = sum(len({g[3] for g in x if g[:3] == (4, 4, True)} & {g[3] for g in y if g[:3] == (4, 4, False)})
+                   for x, y in combinations(held, 2))
+    assert meetings == 0
+
+
 def test_silence_starts_after_thirty_days(spark):
     days = [DAY + dt.timedelta(n) for n in (61, 0, 30)]
     products = spark.createDataFrame([("A", days)], "sku string, days array<date>")
