@@ -27,17 +27,19 @@ def shared_word_groups(words: list[str], threshold: float, most: int = 64) -> li
     Sets of ``a`` and ``b`` words must have some ``needed`` words in common. So of the
     rarest ``a - needed + k`` and ``b - needed + k`` at least ``k`` are common, for any
     ``k``: the largest with at most ``most`` groups, as larger groups are in fewer sets.
+    Single words (``k`` is 1) serve sets of any size, so they come once, with sizes of 0.
     """
-    size, found = len(words), []
+    size, found = len(words), set()
     # The margins keep a product like 0.55 * 100 from being rounded the wrong way.
     for other in range(math.ceil(size * threshold - 1e-9), math.floor(size / threshold + 1e-9) + 1):
         small, large = min(size, other), max(size, other)
         needed = max(1, math.ceil((small + large) * threshold / (1 + threshold) - 1e-9))
         k = next((k for k in range(needed, 1, -1) if math.comb(large - needed + k, k) <= most), 1)
         groups = [" ".join(group) for group in combinations(words[:size - needed + k], k)]
-        found += [(small, large, is_small, group) for is_small in (True, False)
-                  if size == (small if is_small else large) for group in groups]
-    return found
+        sizes = (small, large) if k > 1 else (0, 0)
+        found.update((*sizes, is_small, group) for is_small in (True, False)
+                     if size == (small if is_small else large) for group in groups)
+    return list(found)
 
 
 def misra_gries_shrink(counts: pd.Series, counters: int) -> pd.Series:

@@ -280,8 +280,7 @@ def product_lineage_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Churn with recoded products followed from code to code."""
     a = Analysis.open(spark, folder)
     catalog = a.stored("sku_catalog")
-    links = catalog_ops.likely_duplicate_skus(catalog).where("gap_days > 0")
-    products = lineage_ops.lasting_products(links, a.store.write)
+    products = lineage_ops.lasting_products(lineage_ops.successions(catalog, a.store.write), a.store.write)
     return lineage_ops.product_lineage_churn(a.stored("sku_activity"), catalog, products, a.config)
 
 

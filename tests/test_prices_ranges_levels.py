@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skupulse.functions.tasks import find_breaks, split_into_levels
-from skupulse.operators import demand, lineage, reach, sales, sequences
+from skupulse.operators import catalog, demand, lineage, reach, sales, sequences
 from skupulse.operators.cleaning import clean_transactions
 from skupulse.plans import jobs, versions
 from skupulse.plans.stages import TABLE_ORDER, Analysis
@@ -89,6 +89,28 @@ def test_codes_that_follow_each_other_are_one_product(spark):
     assert found == {s: min(g) for s, g in groups.items()}
 
 
+def test_successions_hold_together_what_all_pairs_do(spark):
+    """Made-up products of a few similar names, many of them under the same one."""
+    rng = random.Random(5)
+    start, rows = dt.date(2010, 1, 1), []
+    for i in range(240):
+        begun = start + dt.timedelta(rng.randrange(60))
+        name = rng.choice(["RED TIN MUG", "MUG RED TIN LARGE", "TIN MUG RED SMALL", f"BAG {i % 9} OF FELT", f"BOX {i}", " "])
+        rows.append((f"{i:03d}", name, begun, begun + dt.timedelta(rng.choice([2, 20, 58]))))
+    rows += [("N1", "RED TIN MUG", None, None), ("N2", None, start, start)]
+    products = spark.createDataFrame(rows, "sku string, product_name string, first_seen_date date, last_seen_date date")
+
+    def store(name, df):
+        return spark.createDataFrame(df.collect(), df.schema)
+
+    pairs = catalog.likely_duplicate_skus(products).where("gap_days > 0")
+    links = store("links", lineage.successions(products, store))
+    assert {(r.sku_a, r.sku_b) for r in links.collect()} <= {(r.sku_a, r.sku_b) for r in pairs.collect()}
+    assert links.count() < 3 * len(rows) < pairs.count()
+    found, expected = (set(map(tuple, lineage.lasting_products(each, store).collect())) for each in (links, pairs))
+    assert found == expected
+
+
 def cheapest_levels(series, least) -> tuple[int, ...]:
     """The first week of each level, by trying every split."""
     n = len(series)
